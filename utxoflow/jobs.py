@@ -256,3 +256,74 @@ def latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observed_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.observed_networks(read_table(spark, data_dir, "op_events"))
+
+
+# Writing jobs -----------------------------------------------------------------------
+# Each run gets a fresh store below the session's checkpoint folder; the data
+# folder's block_rows and output_rows are its read-only starting state.
+
+def _store(spark: SparkSession, data_dir: str, job: str):
+    from utxoflow.plans.store import ChainStore
+    from utxoflow.session import new_run_dir
+    from utxoflow.sources.tables import table_path
+    return ChainStore(spark, new_run_dir(spark, job), seeds={
+        "block_rows": [table_path(data_dir, "block_rows")],
+        "output_rows": [table_path(data_dir, "output_rows")],
+    })
+
+
+def _stream_source(data_dir: str, name: str) -> str:
+    """A glob naming the table's files, as file streams read folders or globs."""
+    from utxoflow.sources.tables import table_path
+    return table_path(data_dir, name) + "*"
+
+
+def follow_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    from utxoflow.plans import stages
+    return stages.follow_chain(_store(spark, data_dir, "follow_chain"), _tips(spark, data_dir)).headers
+
+
+def ingest_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from utxoflow.plans import stages
+    return stages.ingest_history(_store(spark, data_dir, "ingest_history"),
+                                 read_table(spark, data_dir, "block_docs"),
+                                 read_table(spark, data_dir, "rpc_replies")).headers
+
+
+def backfill_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from utxoflow.plans import stages
+    return stages.backfill_inputs(_store(spark, data_dir, "backfill_inputs"),
+                                  read_table(spark, data_dir, "block_docs"),
+                                  read_table(spark, data_dir, "rpc_replies")).headers
+
+
+def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    from utxoflow.plans import stages
+    return stages.compact_tables(_store(spark, data_dir, "compact_tables"))
+
+
+def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from utxoflow.streaming.ingest import run_ingest
+    return run_ingest(spark, _stream_source(data_dir, "block_docs"),
+                      _store(spark, data_dir, "stream_ingest"))
+
+
+def stream_block_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    from utxoflow.session import new_run_dir
+    from utxoflow.streaming.block_status import run_block_status
+    return run_block_status(spark, _stream_source(data_dir, "block_rows"),
+                            new_run_dir(spark, "stream_block_status"))
+
+
+def stream_operation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from utxoflow.session import new_run_dir
+    from utxoflow.streaming.telemetry import run_operation_rate
+    return run_operation_rate(spark, _stream_source(data_dir, "op_events"),
+                              new_run_dir(spark, "stream_operation_rate"))
+
+
+def stream_latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
+    from utxoflow.session import new_run_dir
+    from utxoflow.streaming.telemetry import run_latency_p95
+    return run_latency_p95(spark, _stream_source(data_dir, "op_events"),
+                           new_run_dir(spark, "stream_latency_p95"))
