@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -42,11 +43,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that write tables or cut lineage put everything below this folder,
     which must be visible to every executor. It comes from the session
-    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).
+    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``); only a
+    local-mode session without one gets a temporary folder of its own.
     """
     directory = spark.sparkContext.getCheckpointDir()
     if not directory:
         directory = spark.conf.get("spark.checkpoint.dir", None)
+    if not directory and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own temporary folder is shared by all its tasks.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="utxoflow-checkpoints-"))
+        directory = spark.sparkContext.getCheckpointDir()
     if not directory:
         raise RuntimeError(
             "utxoflow needs a shared folder: set spark.checkpoint.dir "
