@@ -174,7 +174,7 @@ def follower_pending_heights(block_rows: DataFrame, tips: DataFrame,
     ranked = ascending_seq(missing_between(block_rows, bounds))
     if n is not None:
         ranked = ranked.where(F.col("seq") <= int(n))
-    return ranked.select(*SCOPE, "height", "seq")
+    return ranked.select(*SCOPE, "height", "seq").orderBy(*SCOPE, "height")
 
 
 def history_pending_heights(block_rows: DataFrame, chunk_size: int | None = HISTORY_CHUNK,
@@ -197,7 +197,7 @@ def history_pending_heights(block_rows: DataFrame, chunk_size: int | None = HIST
             Window.partitionBy(*SCOPE).orderBy("height")).cast("long"))
     if n is not None:
         ranked = ranked.where(F.col("seq") <= int(n))
-    return ranked.select(*SCOPE, "height", "seq")
+    return ranked.select(*SCOPE, "height", "seq").orderBy(*SCOPE, "height")
 
 
 def backfill_pending_heights(block_rows: DataFrame, n: int | None = None,

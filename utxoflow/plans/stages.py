@@ -78,6 +78,9 @@ def ingest_history(store: ChainStore, block_docs: DataFrame, replies: DataFrame
     """
     pending = H.history_pending_heights(store.read("block_rows"), chunk_size=chunk_size, n=limit)
     pending = store.stage(pending, "history-heights")
+    if pending.isEmpty():
+        return StageResult(N.block_headers(store.spark.createDataFrame([], S.RAW_BLOCK_SCHEMA)),
+                           _empty_rejects(store), 0)
     docs = store.stage(_documents_for(pending, block_docs, replies), "history-docs")
     valid, rejects = N.split_valid(docs)
     rejects = rejects.select(*SCOPE, "height", "hash", F.lit("history").alias("stage"), "reason",
@@ -112,6 +115,9 @@ def backfill_inputs(store: ChainStore, block_docs: DataFrame, replies: DataFrame
     """
     eligible = store.stage(H.backfill_pending_heights(store.read("block_rows"), n=limit),
                            "backfill-heights")
+    if eligible.isEmpty():
+        return StageResult(N.block_headers(store.spark.createDataFrame([], S.RAW_BLOCK_SCHEMA)),
+                           _empty_rejects(store), 0)
     docs = store.stage(_documents_for(eligible, block_docs, replies), "backfill-docs")
     valid, invalid = N.split_valid(docs)
     resolved = store.stage(R.resolve_all(valid, store.read("output_rows")), "backfill-inputs")

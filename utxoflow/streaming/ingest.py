@@ -7,10 +7,15 @@ trigger. Each micro-batch:
 1. appends its documents to a raw document store (a new folder per batch;
    documents are deduplicated per height on read, so a replayed batch adds
    nothing new);
-2. runs follow, history and backfill over the *whole* raw store, repeating
-   until a round writes nothing. Late documents are therefore picked up by
-   whichever batch sees them, and heights above a hole wait as
-   ``unprocessed`` until the hole is filled.
+2. runs follow, history and backfill over the *whole* raw store. Late
+   documents are therefore picked up by whichever batch sees them, and
+   heights above a hole wait as ``unprocessed`` until the hole is filled.
+
+One round of the three stages reaches the fixed point for a given document
+set: follow depends only on the tips; history takes every ``new`` height
+with a valid document; backfill runs after history, so it sees every output
+the round wrote, and it does not move the frontier (which counts
+``unprocessed`` and ``processed`` alike). A second round would write nothing.
 
 All durable progress is in the block table itself, so a restart from the
 stream checkpoint neither loses nor repeats an effect: a batch that is
@@ -29,12 +34,13 @@ from utxoflow.plans.store import ChainStore, read_parquet_or_empty
 from utxoflow.sources import raw
 from utxoflow.streaming.sinks import run_to_end
 
-MAX_ROUNDS = 4
+MAX_ROUNDS = 1
 
 
 def run_stages(store: ChainStore, docs: DataFrame, replies: DataFrame | None = None,
                max_rounds: int = MAX_ROUNDS) -> int:
-    """Run follow, history and backfill until a round writes nothing; returns rounds run."""
+    """Run follow, history and backfill, at most ``max_rounds`` times or until a
+    round writes nothing; returns the rounds run."""
     tips = store.stage(raw.source_tip(docs, replies), "tips")
     for round_no in range(1, max_rounds + 1):
         written = stages.follow_chain(store, tips).written
