@@ -46,6 +46,41 @@ def test_latest_received_document_is_used(spark):
     assert _reasons(spark, [older, newer]) == [(3, "bad_version")]
 
 
+def _brute_latest(blocks):
+    best = {}
+    for b in blocks:
+        key = (b["coin"], b["network"], b["height"])
+        rank = (b["received_at"], b["hash"])
+        if key not in best or rank > best[key]:
+            best[key] = rank
+    return sorted((*k, v[1], str(v[0])) for k, v in best.items())
+
+
+def test_every_dedupe_path_keeps_the_latest_document(spark):
+    blocks = [
+        block(1, [coinbase_tx("a")], received=5, hash_="x"),
+        block(1, [coinbase_tx("a")], received=5, hash_="x"),          # exact copy
+        block(2, [coinbase_tx("b")], received=1, hash_="old"),
+        block(2, [coinbase_tx("b")], received=9, hash_="new"),        # arrives later
+        block(2, [coinbase_tx("b")], received=9, hash_="new"),
+        block(3, [coinbase_tx("c")], received=3, hash_="p"),
+        block(3, [coinbase_tx("c")], received=3, hash_="q"),          # tie broken by hash
+        block(3, [coinbase_tx("c")], network="testnet", received=0, hash_="t"),
+        block(3, [coinbase_tx("c")], coin="btc", received=0, hash_="lower"),
+        block(4, [coinbase_tx("d")], received=2, hash_="only"),
+    ]
+    want = _brute_latest(blocks)
+
+    def got(docs):
+        return sorted((r.coin, r.network, r.height, r.hash, str(r.received_at)) for r in docs.collect())
+
+    docs = docs_frame(spark, blocks)
+    assert got(latest_documents(docs)) == want                     # broadcast of repeated keys
+    assert got(latest_documents(docs, broadcast_rows=0)) == want   # window over every document
+    singles = [b for b in blocks if b["height"] == 4 or b["network"] == "testnet"]
+    assert got(latest_documents(docs_frame(spark, singles))) == _brute_latest(singles)
+
+
 def test_headers_and_flattening(spark):
     txs = [tx("txa", [vin(coinbase="01")], [vout(0.5, address="a")], size=10),
            tx("txb", [vin(txid="prev", vout=0, sequence=456, witness=["w1"])],

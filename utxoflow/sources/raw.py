@@ -18,6 +18,11 @@ from utxoflow.functions.conversions import UINT32_MAX
 CORRUPT = "corrupt_document"
 _RAW = "_raw"
 _PARSED = "_doc"
+# Largest number of repeated (coin, network, height) keys that latest_documents
+# broadcasts (three narrow columns: tens of MB at most); beyond it every
+# document is shuffled by key instead.
+REPEATED_KEYS_BROADCAST_ROWS = 1_000_000
+
 
 def _uint32_or_null(c: Column) -> Column:
     return c.isNull() | ((c >= 0) & (c <= UINT32_MAX))
@@ -90,19 +95,55 @@ def all_documents(block_docs: DataFrame, replies: DataFrame | None = None) -> Da
     return docs.unionByName(reply_documents(replies))
 
 
-def latest_documents(docs: DataFrame) -> DataFrame:
-    """One document per (coin, network, height): the latest received.
-
-    ``row_number() == 1`` lets Spark cut each partition's duplicates before
-    the shuffle (a partial window group limit), so repeats cost little.
-    Ties on ``received_at`` are copies; the hash breaks them deterministically.
-    """
+def _ranked_latest(docs: DataFrame) -> DataFrame:
+    """Latest document per key by a window: ``row_number() == 1``. Ties on
+    ``received_at`` are copies; the hash breaks them deterministically."""
     w = Window.partitionBy(*S.BLOCK_KEY).orderBy(F.col("received_at").desc_nulls_last(),
                                                  F.col("hash").desc_nulls_last())
     return (docs.withColumn("_rn", F.row_number().over(w))
                 .where(F.col("_rn") == 1).drop("_rn"))
 
 
+def repeated_keys(docs: DataFrame) -> DataFrame:
+    """(coin, network, height) keys that have more than one document.
+
+    Reads only the key columns, and partial aggregation collapses each
+    partition's keys before the shuffle, so this pass is small whatever the
+    size of the documents.
+    """
+    return (docs.select(*S.BLOCK_KEY).groupBy(*S.BLOCK_KEY)
+                .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                .select(*S.BLOCK_KEY))
+
+
+def latest_documents(docs: DataFrame, broadcast_rows: int = REPEATED_KEYS_BROADCAST_ROWS) -> DataFrame:
+    """One document per (coin, network, height): the latest received.
+
+    Documents are large (whole transaction lists) and only a few percent of
+    keys are repeated, so the documents are not shuffled as a whole. The keys
+    that have more than one document are found from the key columns alone and
+    counted:
+
+    * none: every document is already the only one of its key;
+    * at most ``broadcast_rows``: that key list is broadcast (its measured
+      size bounds it). Documents of other keys pass through without moving;
+      only the documents of repeated keys are shuffled and ranked;
+    * more: every document is ranked by a window over the key, a shuffle of
+      all documents (the window's partial group limit drops repeats that
+      share a partition before they travel).
+    """
+    repeated = repeated_keys(docs)
+    n_repeated = repeated.count()
+    if n_repeated == 0:
+        return docs
+    if n_repeated > broadcast_rows:
+        return _ranked_latest(docs)
+    keys = F.broadcast(repeated)
+    single = docs.join(keys, S.BLOCK_KEY, "left_anti")
+    repeats = docs.join(keys, S.BLOCK_KEY, "left_semi")
+    return single.unionByName(_ranked_latest(repeats))
+
+
 def scan_raw_blocks(block_docs: DataFrame, replies: DataFrame | None = None) -> DataFrame:
     """Latest document per scope and height, summarised as header fields,
     ``tx_count`` and ``tx_total_outputs``."""
