@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from utxoflow import schemas as S
 from utxoflow.operators import heights as H
+from utxoflow.operators import ledger as L
 from utxoflow.operators import normalize as N
 from utxoflow.operators import progress as P
 from utxoflow.operators import resolve as R
@@ -232,6 +233,29 @@ def block_value_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.block_value_totals(valid, R.resolve_all(valid, read_table(spark, data_dir, "output_rows")))
 
 
+# Value flows ------------------------------------------------------------------------
+
+def transaction_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.transaction_fees(_valid_docs(spark, data_dir), read_table(spark, data_dir, "output_rows"))
+
+
+def block_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.block_fees(_valid_docs(spark, data_dir), read_table(spark, data_dir, "output_rows"))
+
+
+def unspent_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.unspent_outputs(_valid_docs(spark, data_dir), read_table(spark, data_dir, "output_rows"))
+
+
+def address_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.address_balances(_valid_docs(spark, data_dir), read_table(spark, data_dir, "output_rows"))
+
+
+def address_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.address_daily_activity(read_table(spark, data_dir, "block_rows"),
+                                    read_table(spark, data_dir, "output_rows"))
+
+
 # Telemetry --------------------------------------------------------------------------
 
 def operation_counts(spark: SparkSession, data_dir: str) -> DataFrame:

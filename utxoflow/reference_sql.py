@@ -503,6 +503,113 @@ SELECT DISTINCT CASE WHEN network IS NULL OR network = '' THEN 'unknown' ELSE ne
 FROM op_events WHERE component = 'store'
 """
 
+# Fee of every non-coinbase transaction: resolved input value minus output value.
+_TX_FEES = """
+txin AS (
+  SELECT coin, network, block_height, tx_index, bool_or(is_coinbase) AS cb
+  FROM inputs GROUP BY coin, network, block_height, tx_index
+),
+txres AS (
+  SELECT coin, network, block_height, tx_index, sum(value) AS in_value,
+         count(*) FILTER (WHERE value IS NULL) AS n_unres
+  FROM resolved GROUP BY coin, network, block_height, tx_index
+),
+txout AS (
+  SELECT coin, network, block_height, tx_index, sum(value) AS out_value
+  FROM outs GROUP BY coin, network, block_height, tx_index
+),
+fees AS (
+  SELECT t.coin, t.network, t.block_height, t.tx_index, t.t.txid AS txid,
+    len(coalesce(t.t.vin, [])) AS input_count, len(coalesce(t.t.vout, [])) AS output_count,
+    CASE WHEN len(coalesce(t.t.vin, [])) > 0 AND coalesce(r.n_unres, 0) = 0
+         THEN r.in_value END AS input_value,
+    coalesce(o.out_value, 0) AS output_value,
+    coalesce(t.t.vsize, 0) AS vsize
+  FROM txs t
+  LEFT JOIN txin i ON i.coin = t.coin AND i.network = t.network
+    AND i.block_height = t.block_height AND i.tx_index = t.tx_index
+  LEFT JOIN txres r ON r.coin = t.coin AND r.network = t.network
+    AND r.block_height = t.block_height AND r.tx_index = t.tx_index
+  LEFT JOIN txout o ON o.coin = t.coin AND o.network = t.network
+    AND o.block_height = t.block_height AND o.tx_index = t.tx_index
+  WHERE NOT coalesce(i.cb, false)
+)"""
+
+TRANSACTION_FEES_SQL = f"""
+WITH {_DOCS}, {_CHECKED}, {_TXS}, {_INPUTS}, {_OUTPUTS}, {_STORED}, {_RESOLVED}, {_TX_FEES}
+SELECT coin, network, block_height, tx_index, txid, input_count, output_count, input_value,
+       output_value, input_value - output_value AS fee, vsize,
+       CASE WHEN vsize > 0 THEN (input_value - output_value) / vsize END AS fee_rate
+FROM fees
+"""
+
+BLOCK_FEES_SQL = f"""
+WITH {_DOCS}, {_CHECKED}, {_TXS}, {_INPUTS}, {_OUTPUTS}, {_STORED}, {_RESOLVED}, {_TX_FEES},
+per_block AS (
+  SELECT coin, network, block_height, count(*) AS fee_txs,
+         count(*) FILTER (WHERE input_value IS NULL) AS unpriced,
+         coalesce(sum(input_value - output_value), 0) AS fees
+  FROM fees GROUP BY coin, network, block_height
+),
+coinbase AS (
+  SELECT o.coin, o.network, o.block_height, sum(o.value) AS value
+  FROM outs o JOIN txin i ON i.coin = o.coin AND i.network = o.network
+    AND i.block_height = o.block_height AND i.tx_index = o.tx_index
+  WHERE i.cb GROUP BY o.coin, o.network, o.block_height
+)
+SELECT v.coin, v.network, v.height, len(coalesce(v.tx, [])) AS tx_count,
+  coalesce(p.fee_txs, 0) AS fee_txs, coalesce(p.unpriced, 0) AS unpriced_txs,
+  coalesce(p.fees, 0) AS fees, coalesce(c.value, 0) AS coinbase_value,
+  CASE WHEN coalesce(p.unpriced, 0) = 0 THEN coalesce(c.value, 0) - coalesce(p.fees, 0) END AS minted
+FROM valid v
+LEFT JOIN per_block p ON p.coin = v.coin AND p.network = v.network AND p.block_height = v.height
+LEFT JOIN coinbase c ON c.coin = v.coin AND c.network = v.network AND c.block_height = v.height
+"""
+
+# Current stored outputs, each marked spent when an input of a valid document spends it.
+_FLAGGED = """
+flagged AS (
+  SELECT s.*, EXISTS (SELECT 1 FROM inputs i WHERE NOT i.is_coinbase AND i.coin = s.coin
+                      AND i.network = s.network AND i.prev_txid = s.txid
+                      AND i.prev_vout = s.output_index) AS spent
+  FROM stored s
+)"""
+
+UNSPENT_OUTPUTS_SQL = f"""
+WITH {_DOCS}, {_CHECKED}, {_TXS}, {_INPUTS}, {_STORED}, {_FLAGGED}
+SELECT coin, network, txid, output_index, block_height, value, script_type, addresses
+FROM flagged WHERE NOT spent
+"""
+
+ADDRESS_BALANCES_SQL = f"""
+WITH {_DOCS}, {_CHECKED}, {_TXS}, {_INPUTS}, {_STORED}, {_FLAGGED}
+SELECT coin, network, address,
+  count(*) AS received_outputs, sum(value) AS received_value,
+  count(*) FILTER (WHERE spent) AS spent_outputs,
+  coalesce(sum(value) FILTER (WHERE spent), 0) AS spent_value,
+  count(*) FILTER (WHERE NOT spent) AS unspent_outputs,
+  coalesce(sum(value) FILTER (WHERE NOT spent), 0) AS balance
+FROM (SELECT coin, network, unnest(addresses) AS address, value, spent FROM flagged)
+GROUP BY coin, network, address
+"""
+
+ADDRESS_DAILY_ACTIVITY_SQL = f"""
+WITH {_LATEST},
+committed AS (SELECT coin, network, height, timestamp FROM latest WHERE status <> 'new'),
+current_outputs AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY coin, network, block_height, txid, output_index
+                                 ORDER BY updated_at DESC, write_seq DESC) AS rn
+    FROM output_rows) WHERE rn = 1
+)
+SELECT coin, network, address, day, count(*) AS received_outputs, sum(value) AS received_value
+FROM (SELECT o.coin, o.network, unnest(o.addresses) AS address,
+             CAST(c.timestamp AS DATE) AS day, o.value
+      FROM current_outputs o JOIN committed c
+        ON c.coin = o.coin AND c.network = o.network AND c.height = o.block_height)
+GROUP BY coin, network, address, day
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "validate_blocks": VALIDATE_BLOCKS_SQL,
@@ -537,4 +644,9 @@ BY_QUERY = {
     "operation_rate": OPERATION_RATE_SQL,
     "latency_p95": LATENCY_P95_SQL,
     "observed_networks": OBSERVED_NETWORKS_SQL,
+    "transaction_fees": TRANSACTION_FEES_SQL,
+    "block_fees": BLOCK_FEES_SQL,
+    "unspent_outputs": UNSPENT_OUTPUTS_SQL,
+    "address_balances": ADDRESS_BALANCES_SQL,
+    "address_daily_activity": ADDRESS_DAILY_ACTIVITY_SQL,
 }
