@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from utxoflow import schemas as S
@@ -49,14 +49,31 @@ def follow_chain(store: ChainStore, tips: DataFrame, limit: int | None = None) -
                        _empty_rejects(store), 1)
 
 
+def height_bounds_filter(heights: DataFrame) -> Column:
+    """A filter on (coin, network, height) that keeps only the height range of
+    each scope of ``heights`` (one aggregated row per scope reaches the driver).
+
+    The filter is pushed into the document scan, so Parquet statistics skip
+    the row groups and files outside the stage's work list; a document store
+    written in height order is then read only where the work is.
+    """
+    bounds = heights.groupBy(*SCOPE).agg(F.min("height").alias("lo"), F.max("height").alias("hi"))
+    cond = F.lit(False)
+    for b in bounds.collect():
+        cond = cond | ((F.col("coin") == b["coin"]) & (F.col("network") == b["network"])
+                       & F.col("height").between(b["lo"], b["hi"]))
+    return cond
+
+
 def _documents_for(heights: DataFrame, block_docs: DataFrame,
                    replies: DataFrame | None) -> DataFrame:
     """Latest document per scope and height, for the given heights only.
 
-    The semi join comes before the per-height deduplication, so only
-    documents of wanted heights are shuffled.
+    The range filter prunes the scan, and the semi join comes before the
+    per-height deduplication, so only documents of wanted heights are read
+    and ranked.
     """
-    docs = raw.all_documents(block_docs, replies)
+    docs = raw.all_documents(block_docs, replies).where(height_bounds_filter(heights))
     wanted = docs.join(heights.select(*SCOPE, "height"), SCOPE + ["height"], "left_semi")
     return raw.latest_documents(wanted)
 

@@ -10,8 +10,13 @@ from pyspark.sql import SparkSession
 
 # Settings every utxoflow job relies on: UTC timestamps, adaptive execution
 # (runtime broadcast decisions with a measured size, partition coalescing and
-# skew-join splitting) and Arrow for the one vectorised UDF.
+# skew-join splitting), Arrow for the one vectorised UDF, and streaming state
+# in RocksDB (the current-status stream keeps one entry per height, which must
+# not live on the JVM heap) with changelog checkpoints.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

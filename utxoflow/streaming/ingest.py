@@ -70,7 +70,8 @@ def start_ingest(spark: SparkSession, source: str, store: ChainStore,
     docs = reader.parquet(source)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        (batch.write.option("compression", "zstd")
+        # Sorted by height, so the stages' height-range filters skip most files.
+        (batch.sortWithinPartitions(*S.BLOCK_KEY).write.option("compression", "zstd")
          .parquet(f"{raw_dir}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"))
         run_stages(store, raw_documents(spark, raw_dir))
 
