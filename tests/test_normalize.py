@@ -79,6 +79,13 @@ def test_every_dedupe_path_keeps_the_latest_document(spark):
     assert got(latest_documents(docs, broadcast_rows=0)) == want   # window over every document
     singles = [b for b in blocks if b["height"] == 4 or b["network"] == "testnet"]
     assert got(latest_documents(docs_frame(spark, singles))) == _brute_latest(singles)
+    # No winner has an exact copy: one broadcast join picks the winners.
+    untied = [b for i, b in enumerate(blocks) if i not in (1, 4)]
+    untied.append(dict(block(5, [coinbase_tx("e")], received=1), hash=None))    # reply without a hash
+    untied.append(block(5, [coinbase_tx("e")], received=0, hash_="older"))
+    want = _brute_latest([dict(b, hash=b["hash"] or "") for b in untied])
+    got_untied = [(c, n, h, x or "", t) for c, n, h, x, t in got(latest_documents(docs_frame(spark, untied)))]
+    assert sorted(got_untied) == want
 
 
 def test_headers_and_flattening(spark):

@@ -105,15 +105,22 @@ def _ranked_latest(docs: DataFrame) -> DataFrame:
 
 
 def repeated_keys(docs: DataFrame) -> DataFrame:
-    """(coin, network, height) keys that have more than one document.
+    """(coin, network, height) keys that have more than one document, with the
+    winning ``received_at`` and ``hash`` and whether two documents of the key
+    share a ``(received_at, hash)`` (exact copies).
 
-    Reads only the key columns, and partial aggregation collapses each
-    partition's keys before the shuffle, so this pass is small whatever the
-    size of the documents.
+    One aggregation over four narrow columns; partial aggregation collapses
+    each partition's rows before the shuffle, and the version set per key is
+    as small as the number of times one block arrived.
     """
-    return (docs.select(*S.BLOCK_KEY).groupBy(*S.BLOCK_KEY)
-                .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-                .select(*S.BLOCK_KEY))
+    version = F.struct(F.col("received_at"), F.col("hash"))
+    return (docs.groupBy(*S.BLOCK_KEY)
+            .agg(F.count(F.lit(1)).alias("_n"), F.max(version).alias("_w"),
+                 F.size(F.collect_set(version)).alias("_versions"))
+            .where(F.col("_n") > 1)
+            .select(*S.BLOCK_KEY, F.col("_w.received_at").alias("_win_received"),
+                    F.col("_w.hash").alias("_win_hash"),
+                    (F.col("_versions") < F.col("_n")).alias("_copies")))
 
 
 def latest_documents(docs: DataFrame, broadcast_rows: int = REPEATED_KEYS_BROADCAST_ROWS) -> DataFrame:
@@ -121,24 +128,33 @@ def latest_documents(docs: DataFrame, broadcast_rows: int = REPEATED_KEYS_BROADC
 
     Documents are large (whole transaction lists) and only a few percent of
     keys are repeated, so the documents are not shuffled as a whole. The keys
-    that have more than one document are found from the key columns alone and
-    counted:
+    that have more than one document, with the ``(received_at, hash)`` that
+    wins, are found from narrow columns alone and counted:
 
     * none: every document is already the only one of its key;
-    * at most ``broadcast_rows``: that key list is broadcast (its measured
-      size bounds it). Documents of other keys pass through without moving;
-      only the documents of repeated keys are shuffled and ranked;
-    * more: every document is ranked by a window over the key, a shuffle of
-      all documents (the window's partial group limit drops repeats that
-      share a partition before they travel).
+    * more than ``broadcast_rows``: every document is ranked by a window over
+      the key, a shuffle of all documents (the window's partial group limit
+      drops repeats that share a partition before they travel);
+    * otherwise the winners are broadcast (their measured count bounds the
+      size). Without exact copies, one broadcast join keeps each document
+      that has no repeat or is its key's winner: a single scan and no
+      shuffle. When some key has exact copies, documents of other keys pass
+      through and only those of repeated keys are shuffled and ranked.
     """
-    repeated = repeated_keys(docs)
-    n_repeated = repeated.count()
-    if n_repeated == 0:
+    winners = repeated_keys(docs)
+    counts = winners.agg(F.count(F.lit(1)).alias("keys"),
+                         F.count(F.when(F.col("_copies"), F.lit(1))).alias("tied")).first()
+    if counts["keys"] == 0:
         return docs
-    if n_repeated > broadcast_rows:
+    if counts["keys"] > broadcast_rows:
         return _ranked_latest(docs)
-    keys = F.broadcast(repeated)
+    if counts["tied"] == 0:
+        marked = docs.join(F.broadcast(winners), S.BLOCK_KEY, "left")
+        keep = (F.col("_copies").isNull()
+                | (F.col("received_at").eqNullSafe(F.col("_win_received"))
+                   & F.col("hash").eqNullSafe(F.col("_win_hash"))))
+        return marked.where(keep).select(*docs.columns)
+    keys = F.broadcast(winners.select(*S.BLOCK_KEY))
     single = docs.join(keys, S.BLOCK_KEY, "left_anti")
     repeats = docs.join(keys, S.BLOCK_KEY, "left_semi")
     return single.unionByName(_ranked_latest(repeats))
