@@ -8,13 +8,16 @@ no output to spend are reported with a cause and fail their block.
 
 Plan shape, per batch of valid documents:
 
-1. Coinbase inputs are split off before any shuffle: they all share the key
-   ('', 0) and spend nothing.
+1. Coinbase inputs, which spend nothing and would all share the key
+   ('', 0), join on a probe key unique to each of them that matches nothing,
+   so they stay in the one pipeline (no second scan of the documents) and no
+   key is hot.
 2. Inputs are joined to a per-block list of txid positions (one small row
    per transaction) to decide same-block spends and forward references.
-3. The stored outputs are semi-joined with the distinct external txids
-   *before* the latest-row deduplication, which then reuses the semi join's
-   partitioning.
+3. The stored outputs are semi-joined with the distinct txids the inputs
+   name *before* the latest-row deduplication, which then reuses the semi
+   join's partitioning. Those txids come from the inputs alone, so this
+   branch does not repeat the position join.
 4. One equi-join against the union of same-block outputs and the deduplicated
    stored outputs fills value and addresses; keys are unique on the output
    side, so the input row count is kept.
@@ -34,6 +37,8 @@ SCOPE = S.SCOPE
 FORWARD_REFERENCE = "forward_reference"
 MISSING_VOUT = "missing_vout"
 NO_SOURCE = -1
+# Prefix of the probe key given to coinbase inputs; a txid is hex and never holds ':'.
+COINBASE_PROBE = "coinbase:"
 
 
 def tx_positions(valid_docs: DataFrame) -> DataFrame:
@@ -50,15 +55,15 @@ def tx_positions(valid_docs: DataFrame) -> DataFrame:
             .agg(F.collect_list("pos").alias("positions")))
 
 
-def classify_spends(inputs: DataFrame, positions: DataFrame) -> DataFrame:
-    """Mark non-coinbase inputs as same-block spends and find the funding position.
+def classify_spends(inputs: DataFrame, positions: DataFrame, txid_col: str = "prev_txid") -> DataFrame:
+    """Mark inputs as same-block spends and find the funding position.
 
-    ``same_block``: the spent txid occurs in the spender's block.
+    ``same_block``: the spent txid (``txid_col``) occurs in the spender's block.
     ``funding_index``: the last such position at or before the spender that has
     the output index. ``failure``: why a same-block spend cannot resolve.
     """
-    pos = positions.withColumnRenamed("txid", "prev_txid")
-    j = inputs.join(pos, SCOPE + ["block_height", "prev_txid"], "left")
+    pos = positions.withColumnRenamed("txid", txid_col)
+    j = inputs.join(pos, SCOPE + ["block_height", txid_col], "left")
     me, vout = F.col("tx_index"), F.col("prev_vout")
     eligible = F.filter("positions", lambda p: (p.getField("tx_index") <= me)
                         & (vout >= 0) & (vout < p.getField("n_out")))
@@ -100,24 +105,27 @@ def resolve_all(valid_docs: DataFrame, output_rows: DataFrame) -> DataFrame:
     ``funding_height`` and ``reason`` (null when resolved).
     """
     inputs = flatten_inputs(valid_docs, with_tx_index=True)
-    coinbase = inputs.where(F.col("is_coinbase")).select(
-        *inputs.columns,
-        F.lit(False).alias("same_block"),
-        F.lit(None).cast("long").alias("funding_index"),
-        F.lit(None).cast("long").alias("funding_height"),
-        F.lit(None).cast("string").alias("reason"))
-    spends = classify_spends(inputs.where(~F.col("is_coinbase")), tx_positions(valid_docs))
-
-    external = spends.where(~F.col("same_block"))
-    stored = lookup_outputs_by_txids(output_rows, requested_txids(external))
+    coinbase = F.col("is_coinbase")
+    # Coinbase inputs spend nothing. Instead of splitting them off (a second scan
+    # of the documents), each gets a probe key that no txid can equal and that is
+    # unique per input, so they match nothing and do not pile up on one key.
+    probe_txid = F.when(coinbase, F.concat(F.lit(COINBASE_PROBE), F.coalesce(F.col("txid"), F.lit("")), F.lit(":"),
+                                           F.col("input_index").cast("string"))) \
+                  .otherwise(F.col("prev_txid"))
+    spends = classify_spends(inputs.withColumn("_probe_txid", probe_txid), tx_positions(valid_docs),
+                             txid_col="_probe_txid")
+
+    # Every txid a non-coinbase input names, same-block ones included: derived
+    # from the inputs alone, so this branch does not repeat the position join.
+    stored = lookup_outputs_by_txids(output_rows, requested_txids(inputs))
     block_outputs = flatten_outputs(valid_docs, with_tx_index=True)
     funding = (block_outputs.select(
-                    *SCOPE, F.col("txid").alias("prev_txid"), F.col("output_index").alias("prev_vout"),
+                    *SCOPE, F.col("txid").alias("_probe_txid"), F.col("output_index").alias("prev_vout"),
                     F.col("block_height").alias("_src_height"), F.col("tx_index").alias("_src_pos"),
                     F.col("value").alias("_value"), F.col("addresses").alias("_addresses"),
                     F.col("block_height").alias("funding_height"))
                .unionByName(stored.select(
-                    *SCOPE, F.col("txid").alias("prev_txid"), F.col("output_index").alias("prev_vout"),
+                    *SCOPE, F.col("txid").alias("_probe_txid"), F.col("output_index").alias("prev_vout"),
                     F.lit(NO_SOURCE).cast("long").alias("_src_height"),
                     F.lit(NO_SOURCE).cast("long").alias("_src_pos"),
                     F.col("value").alias("_value"), F.col("addresses").alias("_addresses"),
@@ -127,16 +135,18 @@ def resolve_all(valid_docs: DataFrame, output_rows: DataFrame) -> DataFrame:
                                          .otherwise(F.lit(NO_SOURCE).cast("long")))
              .withColumn("_src_pos", F.when(F.col("same_block"), F.col("funding_index"))
                                       .otherwise(F.lit(NO_SOURCE).cast("long"))))
-    key = SCOPE + ["prev_txid", "prev_vout", "_src_height", "_src_pos"]
-    joined = probe.drop("value", "addresses").join(funding, key, "left")
+    key = SCOPE + ["_probe_txid", "prev_vout", "_src_height", "_src_pos"]
+    joined = probe.join(funding, key, "left")
     resolved = F.col("_value").isNotNull()
-    spent = joined.select(
-        *[c for c in inputs.columns if c not in ("value", "addresses")],
-        F.col("_value").alias("value"), F.col("_addresses").alias("addresses"),
+    filled = {
+        "value": F.when(coinbase, F.col("value")).otherwise(F.col("_value")),
+        "addresses": F.when(coinbase, F.col("addresses")).otherwise(F.col("_addresses")),
+    }
+    return joined.select(
+        *[filled[c].alias(c) if c in filled else F.col(c) for c in inputs.columns],
         "same_block", "funding_index", "funding_height",
-        F.when(resolved, F.lit(None).cast("string"))
+        F.when(coinbase | resolved, F.lit(None).cast("string"))
          .otherwise(F.coalesce(F.col("failure"), F.lit(MISSING_VOUT))).alias("reason"))
-    return coinbase.unionByName(spent.select(*coinbase.columns))
 
 
 def resolve_inputs(valid_docs: DataFrame, output_rows: DataFrame) -> DataFrame:
