@@ -115,3 +115,19 @@ def test_placeholders(spark):
     assert [r.height for r in rows] == [101, 102]
     assert all(r.hash == "0" * 64 and r.merkleroot == "0" * 64 and r.status == "new"
                and str(r.timestamp) == "1970-01-01 00:00:00" and r.tx_count == 0 for r in rows)
+
+
+def test_height_bounds_filter_keeps_each_scope_range(spark):
+    from utxoflow.plans.stages import height_bounds_filter
+    heights = spark.createDataFrame(
+        [("BTC", "mainnet", 5), ("BTC", "mainnet", 9), ("BTC", "testnet", 2), ("btc", "", 0)],
+        "coin string, network string, height long")
+    rows = spark.createDataFrame(
+        [("BTC", "mainnet", h) for h in range(12)] + [("BTC", "testnet", h) for h in range(4)]
+        + [("btc", "", 0), ("btc", "", 1), ("LTC", "mainnet", 5)],
+        "coin string, network string, height long")
+    kept = sorted(tuple(r) for r in rows.where(height_bounds_filter(heights)).collect())
+    assert kept == ([("BTC", "mainnet", h) for h in range(5, 10)] + [("BTC", "testnet", 2)]
+                    + [("btc", "", 0)])
+    empty = heights.where("false")
+    assert rows.where(height_bounds_filter(empty)).count() == 0

@@ -19,9 +19,9 @@ CORRUPT = "corrupt_document"
 _RAW = "_raw"
 _PARSED = "_doc"
 # Largest number of repeated (coin, network, height) keys that latest_documents
-# broadcasts (three narrow columns: tens of MB at most); beyond it every
-# document is shuffled by key instead.
-REPEATED_KEYS_BROADCAST_ROWS = 1_000_000
+# broadcasts with their winning version (about 100 bytes a key, so at most
+# about 50 MB); beyond it every document is shuffled by key instead.
+REPEATED_KEYS_BROADCAST_ROWS = 500_000
 
 
 def _uint32_or_null(c: Column) -> Column:
