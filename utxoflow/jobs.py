@@ -251,6 +251,10 @@ def address_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.address_balances(_valid_docs(spark, data_dir), read_table(spark, data_dir, "output_rows"))
 
 
+def block_spent_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.block_spent_age(_valid_docs(spark, data_dir), read_table(spark, data_dir, "output_rows"))
+
+
 def address_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.address_daily_activity(read_table(spark, data_dir, "block_rows"),
                                     read_table(spark, data_dir, "output_rows"))

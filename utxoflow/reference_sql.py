@@ -610,6 +610,27 @@ FROM (SELECT o.coin, o.network, unnest(o.addresses) AS address,
 GROUP BY coin, network, address, day
 """
 
+BLOCK_SPENT_AGE_SQL = f"""
+WITH {_DOCS}, {_CHECKED}, {_TXS}, {_INPUTS}, {_OUTPUTS}, {_STORED}, {_RESOLVED},
+aged AS (
+  SELECT r.coin, r.network, r.block_height, r.value,
+    r.block_height - CASE WHEN r.same_block THEN r.block_height ELSE
+      (SELECT s.block_height FROM stored s WHERE s.coin = r.coin AND s.network = r.network
+         AND s.txid = r.prev_txid AND s.output_index = r.prev_vout) END AS age
+  FROM resolved r WHERE r.value IS NOT NULL
+),
+per_block AS (
+  SELECT coin, network, block_height, count(*) AS n, sum(value) AS spent_value,
+         max(age) AS max_age, sum(CAST(value AS DECIMAL(38, 0)) * age) AS value_age
+  FROM aged GROUP BY coin, network, block_height
+)
+SELECT v.coin, v.network, v.height, coalesce(p.n, 0) AS spent_inputs,
+  coalesce(p.spent_value, 0) AS spent_value, p.max_age AS max_age_blocks,
+  CAST(coalesce(p.value_age, 0) AS DECIMAL(38, 0)) AS value_age_blocks
+FROM valid v
+LEFT JOIN per_block p ON p.coin = v.coin AND p.network = v.network AND p.block_height = v.height
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "validate_blocks": VALIDATE_BLOCKS_SQL,
@@ -649,4 +670,5 @@ BY_QUERY = {
     "unspent_outputs": UNSPENT_OUTPUTS_SQL,
     "address_balances": ADDRESS_BALANCES_SQL,
     "address_daily_activity": ADDRESS_DAILY_ACTIVITY_SQL,
+    "block_spent_age": BLOCK_SPENT_AGE_SQL,
 }
