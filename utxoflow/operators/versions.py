@@ -51,15 +51,21 @@ def latest_outputs(output_rows: DataFrame) -> DataFrame:
 
 def superseded_versions(tables: dict[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """Per table and scope: physical rows, distinct keys, superseded rows and
-    exact copies (rows equal in every column to another, beyond the first)."""
+    exact copies (rows equal in every column to another, beyond the first).
+
+    One scan and one full shuffle per table: rows are first counted per
+    distinct content (partial aggregation merges a partition's copies before
+    the shuffle), and the much smaller result is rolled up per key and scope.
+    """
     parts = []
     for name, (df, key) in tables.items():
-        per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+        contents = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+        per_key = contents.groupBy(*key).agg(F.sum("_c").alias("_n"),
+                                             F.sum(F.col("_c") - 1).alias("_copies"))
         by_scope = per_key.groupBy(*S.SCOPE).agg(
-            F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("keys"))
-        distinct_rows = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-                         .groupBy(*S.SCOPE).agg(F.sum(F.col("_n") - 1).alias("exact_copies")))
-        parts.append(by_scope.join(distinct_rows, S.SCOPE, "left").select(
+            F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("keys"),
+            F.sum("_copies").alias("exact_copies"))
+        parts.append(by_scope.select(
             F.lit(name).alias("table_name"), "coin", "network",
             F.col("rows").cast("long").alias("rows"),
             F.col("keys").cast("long").alias("keys"),
@@ -74,12 +80,12 @@ def superseded_versions(tables: dict[str, tuple[DataFrame, Sequence[str]]]) -> D
 def duplicate_txids(output_rows: DataFrame) -> DataFrame:
     """Transaction ids stored at two or more heights of a scope, with those heights.
 
-    Distinct (scope, txid, height) first, so a transaction with many outputs
-    contributes one row per height to the grouping.
+    One aggregation: the set of heights per txid is collected with partial
+    aggregation, so a transaction with many outputs sends one small set per
+    partition, never its rows.
     """
-    heights = output_rows.select("coin", "network", "txid", "block_height").distinct()
-    return (heights.groupBy("coin", "network", "txid")
-            .agg(F.array_sort(F.collect_list("block_height")).alias("heights"))
+    return (output_rows.groupBy("coin", "network", "txid")
+            .agg(F.array_sort(F.collect_set("block_height")).alias("heights"))
             .where(F.size("heights") >= 2))
 
 
