@@ -41,6 +41,7 @@ def test_fetch_replies_one_row_per_height_and_failed_calls_stay_null(spark):
     calls = []
     heights = spark.createDataFrame([("BTC", "regtest", h) for h in (0, 1, 2, 3)],
                                     "coin string, network string, height long")
+    # Made-up endpoint and credentials; the transport never leaves the process.
     rows = fetch_replies(heights, "http://node.invalid:18443", partitions=2, user="u", password="p",
                          batch=3, post=_fake_node(blocks, calls)).collect()
     got = {r.height: r.body for r in rows}

@@ -50,6 +50,7 @@ def test_made_up_replies(spark):
             "nonce": 5, "difficulty": 1.0, "size": 10, "confirmations": 4,
             "tx": [{"txid": "t", "size": 1, "vsize": 1, "version": 1, "locktime": 0,
                     "vin": [{"coinbase": "00", "sequence": UINT32}], "vout": []}]}
+    # Made-up node replies, all but the first and last deliberately broken for the test.
     bodies = [
         json.dumps(good),
         json.dumps(good)[:-7],                       # truncated
