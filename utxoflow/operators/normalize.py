@@ -3,6 +3,11 @@
 All of these are narrow projections of one document at a time
 (``posexplode`` over the nested arrays plus column expressions): they need no
 shuffle, so they scale with the number of input files.
+
+Transactions are reached one field at a time (``tx.size``, ``tx.vout``) and
+exploded as zipped arrays of only the fields a job uses, never as whole
+structs, so Parquet reads only those nested columns: flattening outputs, for
+example, never reads the inputs' scripts and witnesses.
 """
 
 from __future__ import annotations
@@ -23,16 +28,27 @@ REASONS = ["bad_bits", "bad_height", "bad_version", "bad_size", "bad_tx_size",
            "bad_tx_vsize", "bad_tx_version", "bad_value", "bad_script_hex"]
 
 
-def _txs() -> Column:
-    return F.coalesce(F.col("tx"), F.array())
+def _tx_field(name: str) -> Column:
+    """One field of every transaction of the document, as an array."""
+    return F.coalesce(F.col("tx").getField(name), F.array())
+
+
+def tx_count() -> Column:
+    """Number of tx entries (0 when the list is null); reads only the txids."""
+    return F.size(_tx_field("txid")).cast("long")
 
 
-def _any_tx(pred) -> Column:
-    return F.exists(_txs(), pred)
+def _any_tx(name: str, pred) -> Column:
+    return F.exists(_tx_field(name), pred)
 
 
 def _any_vout(pred) -> Column:
-    return _any_tx(lambda t: F.exists(F.coalesce(t.getField("vout"), F.array()), pred))
+    return _any_tx("vout", lambda vouts: F.exists(F.coalesce(vouts, F.array()), pred))
+
+
+def zipped_txs(*fields: str) -> Column:
+    """The transactions as an array of structs holding only ``fields``."""
+    return F.coalesce(F.arrays_zip(*[F.col("tx").getField(f).alias(f) for f in fields]), F.array())
 
 
 def _script_hex_is_bad(o: Column) -> Column:
@@ -49,9 +65,9 @@ def reject_reasons() -> Column:
         ("bad_height", ~is_uint32("height")),
         ("bad_version", ~is_uint32("version")),
         ("bad_size", ~is_uint32("size")),
-        ("bad_tx_size", _any_tx(lambda t: ~is_uint32(t.getField("size")))),
-        ("bad_tx_vsize", _any_tx(lambda t: ~is_uint32(t.getField("vsize")))),
-        ("bad_tx_version", _any_tx(lambda t: ~is_uint32(t.getField("version")))),
+        ("bad_tx_size", _any_tx("size", lambda v: ~is_uint32(v))),
+        ("bad_tx_vsize", _any_tx("vsize", lambda v: ~is_uint32(v))),
+        ("bad_tx_version", _any_tx("version", lambda v: ~is_uint32(v))),
         ("bad_value", _any_vout(lambda o: ~amount_is_valid(o.getField("value")))),
         ("bad_script_hex", _any_vout(_script_hex_is_bad)),
     ]
@@ -86,21 +102,22 @@ def block_headers(valid_docs: DataFrame, status: str = S.UNPROCESSED) -> DataFra
         F.coalesce("nonce", F.lit(0)).cast("long").alias("nonce"),
         F.coalesce("difficulty", F.lit(0.0)).alias("difficulty"),
         F.coalesce("size", F.lit(0)).cast("long").alias("size"),
-        F.size(_txs()).cast("long").alias("tx_count"),
+        tx_count().alias("tx_count"),
         F.lit(status).alias("status"),
     )
 
 
-def _exploded_txs(valid_docs: DataFrame) -> DataFrame:
+def _exploded_txs(valid_docs: DataFrame, *fields: str) -> DataFrame:
+    """One row per transaction with ``t`` holding only ``fields``."""
     return valid_docs.select(
         "coin", "network", F.col("height").alias("block_height"), "time",
-        F.posexplode(_txs()).alias("tx_index", "t"))
+        F.posexplode(zipped_txs(*fields)).alias("tx_index", "t"))
 
 
 def flatten_transactions(valid_docs: DataFrame) -> DataFrame:
     """One row per transaction with its block's height and time; ``fee`` is 0."""
     t = F.col("t")
-    return _exploded_txs(valid_docs).select(
+    return _exploded_txs(valid_docs, "txid", "size", "vsize", "version", "locktime", "vin", "vout").select(
         "coin", "network",
         t.getField("txid").alias("txid"),
         "block_height",
@@ -117,7 +134,7 @@ def flatten_transactions(valid_docs: DataFrame) -> DataFrame:
 
 
 def _exploded_outputs(valid_docs: DataFrame) -> DataFrame:
-    return (_exploded_txs(valid_docs)
+    return (_exploded_txs(valid_docs, "txid", "vout")
             .select("coin", "network", "block_height", "tx_index",
                     F.col("t.txid").alias("txid"),
                     F.posexplode(F.coalesce(F.col("t.vout"), F.array())).alias("output_index", "o")))
@@ -165,7 +182,7 @@ def flatten_inputs(valid_docs: DataFrame, with_tx_index: bool = False) -> DataFr
     i = F.col("i")
     coinbase = F.coalesce(i.getField("coinbase"), F.lit("")) != ""
     sig = i.getField("scriptSig")
-    exploded = (_exploded_txs(valid_docs)
+    exploded = (_exploded_txs(valid_docs, "txid", "vin")
                 .select("coin", "network", "block_height", "tx_index",
                         F.col("t.txid").alias("txid"),
                         F.posexplode(F.coalesce(F.col("t.vin"), F.array())).alias("input_index", "i")))

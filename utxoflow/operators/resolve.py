@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from utxoflow import schemas as S
 from utxoflow.functions.conversions import to_satoshis
-from utxoflow.operators.normalize import flatten_inputs, flatten_outputs, split_valid
+from utxoflow.operators.normalize import flatten_inputs, flatten_outputs, split_valid, zipped_txs
 from utxoflow.operators.versions import latest_rows
 
 SCOPE = S.SCOPE
@@ -46,7 +46,7 @@ def tx_positions(valid_docs: DataFrame) -> DataFrame:
     output counts (one entry unless a txid repeats inside a block)."""
     txs = valid_docs.select(
         *SCOPE, F.col("height").alias("block_height"),
-        F.posexplode(F.coalesce("tx", F.array())).alias("tx_index", "t"))
+        F.posexplode(zipped_txs("txid", "vout")).alias("tx_index", "t"))
     return (txs.select(*SCOPE, "block_height", F.col("t.txid").alias("txid"),
                        F.struct(F.col("tx_index").cast("long").alias("tx_index"),
                                 F.coalesce(F.size("t.vout"), F.lit(0)).cast("long").alias("n_out"))
@@ -187,8 +187,8 @@ def external_prev_txids(valid_docs: DataFrame) -> DataFrame:
     """Per block, the distinct txids its inputs spend that the block did not create."""
     inputs = flatten_inputs(valid_docs).where(~F.col("is_coinbase"))
     own = valid_docs.select(*SCOPE, F.col("height").alias("block_height"),
-                            F.explode(F.coalesce("tx", F.array())).alias("t")) \
-        .select(*SCOPE, "block_height", F.col("t.txid").alias("prev_txid"))
+                            F.explode(F.coalesce(F.col("tx").getField("txid"), F.array()))
+                             .alias("prev_txid"))
     return (inputs.select(*SCOPE, "block_height", "prev_txid")
             .join(own, SCOPE + ["block_height", "prev_txid"], "left_anti")
             .distinct())

@@ -164,13 +164,15 @@ def scan_raw_blocks(block_docs: DataFrame, replies: DataFrame | None = None) ->
     """Latest document per scope and height, summarised as header fields,
     ``tx_count`` and ``tx_total_outputs``."""
     docs = latest_documents(all_documents(block_docs, replies))
-    tx = F.coalesce(F.col("tx"), F.array())
+    # Field-level access, so only txids and outputs are read from the tx list.
+    txids = F.coalesce(F.col("tx").getField("txid"), F.array())
+    vouts = F.coalesce(F.col("tx").getField("vout"), F.array())
     return docs.select(
         "coin", "network", "height", "received_at", "hash", "time", "version",
         "merkleroot", "bits", "nonce", "difficulty", "size",
-        F.size(tx).cast("long").alias("tx_count"),
-        F.aggregate(tx, F.lit(0).cast("long"),
-                    lambda acc, t: acc + F.coalesce(F.size(t.getField("vout")), F.lit(0)))
+        F.size(txids).cast("long").alias("tx_count"),
+        F.aggregate(vouts, F.lit(0).cast("long"),
+                    lambda acc, v: acc + F.coalesce(F.size(v), F.lit(0)))
          .alias("tx_total_outputs"),
     )
 
