@@ -131,3 +131,18 @@ def test_height_bounds_filter_keeps_each_scope_range(spark):
                     + [("btc", "", 0)])
     empty = heights.where("false")
     assert rows.where(height_bounds_filter(empty)).count() == 0
+
+
+def test_null_transaction_lists_and_arrays_flatten_to_nothing(spark):
+    no_list = dict(block(20, []), tx=None)
+    odd_tx = tx("t", None, None, size=5)                      # a tx with neither inputs nor outputs
+    docs = docs_frame(spark, [no_list, block(21, [coinbase_tx("c"), odd_tx])])
+    valid, rejects = N.split_valid(docs)
+    assert rejects.count() == 0
+    headers = sorted((h.height, h.tx_count) for h in N.block_headers(valid).collect())
+    assert headers == [(20, 0), (21, 2)]
+    txs = sorted((t.block_height, t.tx_index, t.txid, t.input_count, t.output_count)
+                 for t in N.flatten_transactions(valid).collect())
+    assert txs == [(21, 0, "c", 1, 1), (21, 1, "t", 0, 0)]
+    assert [(o.txid, o.output_index) for o in N.flatten_outputs(valid).collect()] == [("c", 0)]
+    assert [(i.txid, i.input_index) for i in N.flatten_inputs(valid).collect()] == [("c", 0)]
