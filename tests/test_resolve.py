@@ -78,3 +78,18 @@ def test_input_row_count_is_kept(spark):
     resolved = _resolve(spark, blocks, [output_row("x", 0, 5)] * 3)
     assert resolved.count() == 60
     assert resolved.where("reason is not null").count() == 0
+
+
+def test_coinbase_inputs_match_no_output_even_one_with_an_empty_txid(spark):
+    # A stored row with an empty txid at index 0 (dirty data) shares the key a
+    # coinbase input names; it must not be taken as spent.
+    blocks = [block(11, [coinbase_tx("cb11"), tx("pay", [vin("", 0)], [vout(1.0, address="x")])]),
+              block(12, [coinbase_tx("cb12")])]
+    stored = [output_row("", 0, 777, ["empty"], height=1)]
+    got = {r.txid: r for r in _resolve(spark, blocks, stored).collect()}
+    for cb in ("cb11", "cb12"):
+        r = got[cb]
+        assert (r.is_coinbase, r.prev_txid, r.prev_vout, r.value, r.addresses, r.reason,
+                r.same_block, r.funding_height) == (True, "", 0, 0, [], None, False, None)
+    # A non-coinbase input that really names the empty txid does resolve to it.
+    assert (got["pay"].value, got["pay"].addresses, got["pay"].reason) == (777, ["empty"], None)
