@@ -4,7 +4,7 @@ Every document gets a signature in each of several trees. Documents that agree
 in the first levels of a tree share a region of it. In a small region all are
 compared; a crowded region goes deeper: sorted by the further levels, each
 document is compared with those next to it (the longest common prefixes) and
-with the region's most central one. Candidates are confirmed on their whole
+with the region's most central ones. Candidates are confirmed on their whole
 shingle sets, and linked documents form groups.
 """
 
@@ -27,6 +27,7 @@ MISSED = 1e-6
 # Regions up to this size compare all their documents.
 SMALL_REGION = 24
 NEIGHBOURS = 2
+CENTRES = 3
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(0, 2**31, TREES * LEVELS, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 2**32, TREES * LEVELS, dtype=np.uint32)[:, None]
@@ -110,7 +111,9 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     weight = shared.groupBy("doc_id").agg(F.sum("size").alias("weight"))
     large = shared.where(F.col("size") > SMALL_REGION)
     weighed = large.join(weight, "doc_id")
-    centre = weighed.groupBy("region").agg(F.max_by("doc_id", F.struct("weight", "doc_id")).alias("b"))
+    heaviest = Window.partitionBy("region").orderBy(F.desc("weight"), "doc_id")
+    centre = weighed.withColumn("rank", F.row_number().over(heaviest)).where(F.col("rank") <= CENTRES) \
+                    .select("region", F.col("doc_id").alias("b"))
     order = Window.partitionBy("region").orderBy("place", "doc_id")
     beside = large.select(F.col("doc_id").alias("a"), F.array(
         *[F.lead("doc_id", n).over(order) for n in range(1, NEIGHBOURS + 1)]).alias("next")) \

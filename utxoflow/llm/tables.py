@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,3 +34,12 @@ def row_keys(*columns: str) -> list[Column]:
     """
     return [F.xxhash64(*columns).alias("_key1"),
             F.xxhash64(F.lit(1), *columns).alias("_key2")]
+
+
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` worked out once.
+
+    The optimiser may copy an expression to each place that uses it, also into a
+    lambda, where it would run again for every element.
+    """
+    return F.transform(F.array(value), body)[0]
