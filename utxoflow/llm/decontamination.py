@@ -61,10 +61,12 @@ def fingerprints(text_words: Column, short_lengths: list[int]) -> Column:
         return F.transform(positions, lambda i: F.struct(
             F.lit(length).alias("length"), i.alias("pos"), F.get(grams, i).alias("hash")))
 
+    def every(hashes: Column, length: int) -> Column:
+        return bound(_grams(hashes, length), lambda g: entries(_range(F.size(g)), length, g))
+
     def of(hashes: Column) -> Column:
         found = [bound(_grams(hashes, GRAM), lambda g: entries(_winnowed(g), WINDOW, g))]
-        found += [bound(_grams(hashes, n), lambda g, n=n: entries(_range(F.size(g)), n, g)) for n in short_lengths]
-        return F.concat(*found)
+        return F.concat(*found, *[every(hashes, n) for n in short_lengths])
 
     return bound(F.transform(text_words, lambda w: F.xxhash64(w)), of)
 

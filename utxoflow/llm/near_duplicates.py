@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from utxoflow.llm.components import connected_components
-from utxoflow.llm.tables import read_table, saved
+from utxoflow.llm.tables import possibly_named, read_table, saved
 from utxoflow.llm.words import gram_hashes, mixed, word_hashes, words_of
 
 TREES = 48
@@ -141,7 +141,7 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, size: int, percent: int)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    members = saved(docs.select("doc_id", "text").join(named, "doc_id", "left_semi")
+    members = saved(possibly_named(docs.select("doc_id", "text"), named).join(named, "doc_id", "left_semi")
                     .mapInArrow(sets, "doc_id long, members array<long>"), "shingle-sets")
     both = pairs.join(members.select(F.col("doc_id").alias("a"), F.col("members").alias("x")), "a") \
                 .join(members.select(F.col("doc_id").alias("b"), F.col("members").alias("y")), "b")
@@ -163,7 +163,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     named = signed.where("doc_id is not null and n_shingles > 0")
     same = ["n_shingles", "set1", "set2"]
     texts = named.groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-    first = named.join(texts, same).where("doc_id = first_id").dropDuplicates(["doc_id"])
+    first = named.join(texts, same).where("doc_id = first_id")
     pairs = saved(candidate_pairs(first), "candidate-pairs")
     links = confirmed_links(docs, pairs, size, percent)
     copies = named.join(texts, same).where("doc_id <> first_id").select(F.col("doc_id").alias("b"), F.col("first_id").alias("a"))

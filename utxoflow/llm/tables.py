@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from utxoflow.session import new_run_dir
 
+PAGE = 32768  # bits in one of Spark's bitmaps
+MARKS = 1024 * PAGE
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -36,6 +39,23 @@ def row_keys(*columns: str) -> list[Column]:
             F.xxhash64(F.lit(1), *columns).alias("_key2")]
 
 
+def possibly_named(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id may be among ``ids``; all that are, and few others.
+
+    A bitmap of hashed ids of fixed size (``MARKS`` bits, 4 MB) is broadcast, so
+    that a following join shuffles these rows only and not every text.
+    """
+    def place(df: DataFrame) -> DataFrame:
+        mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+        return df.withColumn("_page", F.floor(mark / PAGE).cast("int")).withColumn("_bit", mark % PAGE)
+
+    marks = place(ids).groupBy("_page").agg(F.bitmap_construct_agg("_bit").alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", (F.floor(F.col("_bit") / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (place(docs).join(F.broadcast(marks), "_page")
+            .where(F.get(F.array(*[F.lit(1 << k) for k in range(8)]), (F.col("_bit") % 8).cast("int")).bitwiseAND(byte) > 0)
+            .select(*docs.columns))
+
+
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` worked out once.
 

@@ -74,17 +74,16 @@ def with_features(df: DataFrame) -> DataFrame:
 
     Digits are folded to one sign, because page numbers say nothing about a site.
     """
-    def grams(text: Column, tag: str) -> list[Column]:
-        return [F.when(F.length(text) >= n, F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))),
-            lambda i, n=n: F.concat(F.lit(tag), F.substring(text, i, F.lit(n)))))
-            .otherwise(F.array().cast("array<string>")) for n in NGRAMS]
+    def grams(text: Column, size: int, tag: str) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
+        return F.when(F.length(text) >= size, F.transform(
+            starts, lambda i: F.concat(F.lit(tag), F.substring(text, i, F.lit(size))))).otherwise(F.array().cast("array<string>"))
 
     folded = df.withColumn("_host", F.concat(F.lit("."), F.col("host"), F.lit("."))) \
                .withColumn("_path", F.regexp_replace("path", "[0-9]+", "0"))
     return (HashingTF(inputCol="_grams", outputCol="_features", numFeatures=FEATURES)
-            .transform(folded.withColumn("_grams", F.concat(*grams(F.col("_host"), "h:"),
-                                                            *grams(F.col("_path"), "p:"))))
+            .transform(folded.withColumn("_grams", F.concat(
+                *[grams(F.col("_host"), n, "h:") for n in NGRAMS], *[grams(F.col("_path"), n, "p:") for n in NGRAMS])))
             .drop("_host", "_path", "_grams"))
 
 
