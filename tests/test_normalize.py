@@ -56,7 +56,7 @@ def _brute_latest(blocks):
     return sorted((*k, v[1], str(v[0])) for k, v in best.items())
 
 
-def test_every_dedupe_path_keeps_the_latest_document(spark):
+def test_dedupe_keeps_the_latest_document(spark):
     blocks = [
         block(1, [coinbase_tx("a")], received=5, hash_="x"),
         block(1, [coinbase_tx("a")], received=5, hash_="x"),          # exact copy
@@ -75,11 +75,10 @@ def test_every_dedupe_path_keeps_the_latest_document(spark):
         return sorted((r.coin, r.network, r.height, r.hash, str(r.received_at)) for r in docs.collect())
 
     docs = docs_frame(spark, blocks)
-    assert got(latest_documents(docs)) == want                     # broadcast of repeated keys
-    assert got(latest_documents(docs, broadcast_rows=0)) == want   # window over every document
+    assert got(latest_documents(docs)) == want
     singles = [b for b in blocks if b["height"] == 4 or b["network"] == "testnet"]
     assert got(latest_documents(docs_frame(spark, singles))) == _brute_latest(singles)
-    # No winner has an exact copy: one broadcast join picks the winners.
+    # No winner has an exact copy.
     untied = [b for i, b in enumerate(blocks) if i not in (1, 4)]
     untied.append(dict(block(5, [coinbase_tx("e")], received=1), hash=None))    # reply without a hash
     untied.append(block(5, [coinbase_tx("e")], received=0, hash_="older"))

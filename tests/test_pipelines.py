@@ -6,9 +6,10 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute import fixed_point
-from tests.support import data_dir, duckdb_views, normalized, spark_rows
+from tests.support import block, block_row, block_rows_frame, coinbase_tx, data_dir, docs_frame, duckdb_views, normalized, spark_rows
 from utxoflow import reference_sql as Q
 from utxoflow import schemas as S
 from utxoflow.operators import normalize as N
@@ -150,3 +151,39 @@ def test_stream_ingest_reaches_the_fixed_point(spark, folder):
     store = new_store(spark, folder)
     got = run_ingest(spark, src + "/*", store, max_files_per_trigger=1)
     assert {(r.coin, r.network, r.height): r.status for r in got.collect()} == expected
+
+
+def small_store(spark, rows):
+    root = tempfile.mkdtemp(prefix="utxoflow-store-")
+    block_rows_frame(spark, rows).write.parquet(f"{root}/seed")
+    return ChainStore(spark, root, seeds={"block_rows": [f"{root}/seed"]})
+
+
+def test_bounded_runs_pass_a_faulty_height(spark):
+    store = small_store(spark, [block_row(h, S.NEW, 0) for h in range(3)])
+    # Made-up documents: the lowest height has an invalid version, the next one never arrived.
+    docs = docs_frame(spark, [dict(block(0, [coinbase_tx("a")]), version=-1), block(2, [coinbase_tx("c")])])
+    for _ in range(3):
+        stages.ingest_history(store, docs, limit=1)
+    assert status_of(store) == {("BTC", "mainnet", 0): S.NEW, ("BTC", "mainnet", 1): S.NEW, ("BTC", "mainnet", 2): S.UNPROCESSED}
+    assert store.read("quarantine").count() == 1
+
+
+def test_new_rows_are_latest_whatever_the_clock_of_stored_ones(spark):
+    row = block_row(0, S.NEW, 0)
+    ahead = block_rows_frame(spark, [row]).withColumn("updated_at", F.to_timestamp(F.lit("2031-01-01 00:00:00")))
+    root = tempfile.mkdtemp(prefix="utxoflow-store-")
+    ahead.write.parquet(f"{root}/seed")
+    store = ChainStore(spark, root, seeds={"block_rows": [f"{root}/seed"]})
+    stages.ingest_history(store, docs_frame(spark, [block(0, [coinbase_tx("a")])]))
+    assert status_of(store) == {("BTC", "mainnet", 0): S.UNPROCESSED}
+
+
+def test_empty_scope_label_survives_writes_and_compaction(spark):
+    store = small_store(spark, [block_row(5, S.NEW, 0)])
+    tips = spark.createDataFrame([("BTC", "", 1)], "coin string, network string, tip long")
+    assert stages.follow_chain(store, tips).written == 1
+    assert stages.follow_chain(store, tips).written == 0
+    before = status_of(store)
+    stages.compact_tables(store, ("block_rows",))
+    assert status_of(store) == before and ("BTC", "", 1) in before

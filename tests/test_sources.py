@@ -12,12 +12,17 @@ from utxoflow.sources.tables import read_table
 UINT32 = 4294967295
 
 
+def not_json(constant):
+    """NaN and Infinity, which Python's decoder would take."""
+    raise ValueError(constant)
+
+
 def strict_ok(body):
     """Plain-Python statement of which reply bodies decode."""
     if body is None:
         return False
     try:
-        doc = json.loads(body)
+        doc = json.loads(body, parse_constant=not_json)
     except ValueError:
         return False
     if not isinstance(doc, dict):
@@ -50,7 +55,7 @@ def test_made_up_replies(spark):
             "nonce": 5, "difficulty": 1.0, "size": 10, "confirmations": 4,
             "tx": [{"txid": "t", "size": 1, "vsize": 1, "version": 1, "locktime": 0,
                     "vin": [{"coinbase": "00", "sequence": UINT32}], "vout": []}]}
-    # Made-up node replies, all but the first and last deliberately broken for the test.
+    # Made-up node replies, most of them deliberately broken for the test.
     bodies = [
         json.dumps(good),
         json.dumps(good)[:-7],                       # truncated
@@ -60,13 +65,20 @@ def test_made_up_replies(spark):
         json.dumps({**good, "tx": []}) + " trailing",
         json.dumps([good]),
         json.dumps({k: v for k, v in good.items() if k != "tx"}),
+        "\n" + json.dumps(good, indent=1) + "\r\n",
+        json.dumps(good) + json.dumps(good),
+        json.dumps(good) + "," + json.dumps(good),
+        json.dumps(good).replace('"', "'"),
+        json.dumps({**good, "difficulty": float("nan")}),
+        "", "null",
     ]
     rows = [("BTC", "regtest", 3, dt.datetime(2024, 1, 1), b) for b in bodies]
     df = spark.createDataFrame(rows, "coin string, network string, height long, received_at timestamp, body string")
     got = [(r.ok, r.reason, r.tx_count) for r in raw.parse_rpc_replies(df).collect()]
     assert got == [(True, None, 1), (False, "corrupt_document", None), (False, "corrupt_document", None),
                    (False, "corrupt_document", None), (False, "corrupt_document", None),
-                   (False, "corrupt_document", None), (False, "corrupt_document", None), (True, None, 0)]
+                   (False, "corrupt_document", None), (False, "corrupt_document", None), (True, None, 0), (True, None, 1),
+                   *[(False, "corrupt_document", None)] * 6]
 
 
 def test_replies_match_strict_decoder(spark):

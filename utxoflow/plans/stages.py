@@ -78,8 +78,32 @@ def _documents_for(heights: DataFrame, block_docs: DataFrame,
     return raw.latest_documents(wanted)
 
 
+def _same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
+    """Equal in all ``columns``, where nulls are equal too."""
+    condition = F.lit(True)
+    for c in columns:
+        condition = condition & left[c].eqNullSafe(right[c])
+    return condition
+
+
 def _quarantine(store: ChainStore, rejects: DataFrame) -> None:
-    store.append(rejects, "quarantine")
+    """Record rejects that aren't recorded yet."""
+    known = store.read("quarantine")
+    fresh = rejects.join(known, _same(rejects, known, [*SCOPE, "height", "hash", "stage", "reason"]), "left_anti")
+    if not fresh.isEmpty():
+        store.append(fresh, "quarantine")
+
+
+def _untried(store: ChainStore, block_docs: DataFrame, replies: DataFrame | None) -> DataFrame:
+    """Heights with a document that isn't known to be faulty.
+
+    A bounded run picks from these only, so that faulty or missing documents
+    never hold up the heights above them. A new document of a height is tried.
+    """
+    docs = raw.all_documents(block_docs, replies).select(*SCOPE, "height", "received_at", "hash")
+    latest = raw.latest_documents(docs)
+    faulty = store.read("quarantine").where(F.col("stage") == "history")
+    return latest.join(faulty, _same(latest, faulty, [*SCOPE, "height", "hash"]), "left_anti").select(*SCOPE, "height")
 
 
 def ingest_history(store: ChainStore, block_docs: DataFrame, replies: DataFrame | None = None,
@@ -90,11 +114,14 @@ def ingest_history(store: ChainStore, block_docs: DataFrame, replies: DataFrame
     their reasons and the height stays ``new``.
 
     ``chunk_size`` limits a run to the lowest chunk of heights that has new
-    ones (the work list of ``history_pending_heights``); by default every new
-    height is taken.
+    ones (the work list of ``history_pending_heights``), ``limit`` to so many
+    heights per scope; both count only heights with a document that isn't in
+    quarantine. By default every new height is taken.
     """
-    pending = H.history_pending_heights(store.read("block_rows"), chunk_size=chunk_size, n=limit)
-    pending = store.stage(pending, "history-heights")
+    block_rows = store.read("block_rows")
+    if chunk_size is not None or limit is not None:
+        block_rows = block_rows.join(_untried(store, block_docs, replies), SCOPE + ["height"], "left_semi")
+    pending = store.stage(H.history_pending_heights(block_rows, chunk_size=chunk_size, n=limit), "history-heights")
     if pending.isEmpty():
         return StageResult(N.block_headers(store.spark.createDataFrame([], S.RAW_BLOCK_SCHEMA)),
                            _empty_rejects(store), 0)
@@ -130,8 +157,16 @@ def backfill_inputs(store: ChainStore, block_docs: DataFrame, replies: DataFrame
     of blocks whose inputs all resolve, then their headers as ``processed``.
     Blocks with an unresolved input are quarantined and keep their status.
     """
-    eligible = store.stage(H.backfill_pending_heights(store.read("block_rows"), n=limit),
-                           "backfill-heights")
+    waiting = H.backfill_pending_heights(store.read("block_rows"))
+    if limit is not None:
+        # A block whose inputs did not resolve is tried again once outputs were stored after that.
+        newest = store.read("output_rows").agg(F.max("write_seq").alias("newest"))
+        stuck = store.read("quarantine").where(F.col("stage") == "backfill").join(
+            F.broadcast(newest), F.col("write_seq") > F.coalesce("newest", F.lit(0))).select(*SCOPE, "height")
+        waiting = (waiting.join(_untried(store, block_docs, replies), SCOPE + ["height"], "left_semi")
+                   .join(stuck, SCOPE + ["height"], "left_anti"))
+        waiting = H.ascending_seq(waiting).where(F.col("seq") <= int(limit)).drop("seq")
+    eligible = store.stage(waiting, "backfill-heights")
     if eligible.isEmpty():
         return StageResult(N.block_headers(store.spark.createDataFrame([], S.RAW_BLOCK_SCHEMA)),
                            _empty_rejects(store), 0)

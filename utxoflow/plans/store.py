@@ -39,6 +39,16 @@ TABLES: dict[str, tuple[T.StructType, list[str], list[str], list[str]]] = {
         *S.VERSION_FIELDS]), S.BLOCK_KEY + ["stage", "reason"], ["height"], []),
 }
 
+# Files lie in a folder per chain scope. Its name is an encoded copy of the two
+# labels, which stay in the files: a folder name can't tell an empty label from null.
+SCOPE_FOLDER = "scope_folder"
+
+
+def _by_scope(df: DataFrame) -> DataFrame:
+    labels = [F.coalesce(F.concat(F.lit("x"), F.hex(c)), F.lit("null")) for c in S.SCOPE]
+    return df.withColumn(SCOPE_FOLDER, F.concat_ws("-", *labels))
+
+
 _MANIFEST_SCHEMA = T.StructType([T.StructField("version", T.LongType()),
                                 T.StructField("tables", T.StringType())])
 
@@ -46,7 +56,7 @@ _MANIFEST_SCHEMA = T.StructType([T.StructField("version", T.LongType()),
 def read_parquet_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
     """Scan a Parquet location with a fixed schema; a location not written yet reads as empty."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)
@@ -66,6 +76,7 @@ class ChainStore:
         self.root = root.rstrip("/")
         self._seeds = {k: list(v) for k, v in (seeds or {}).items()}
         self._last_seq = 0
+        self._above_stored: set[str] = set()
         self._manifest: dict | None = None
 
     # Layout ---------------------------------------------------------------------
@@ -95,6 +106,18 @@ class ChainStore:
         self._last_seq = max(self._last_seq + 1, time.time_ns() // 1000)
         return self._last_seq
 
+    def _version_above_stored(self, table: str) -> int:
+        """A sequence number, and a time, above those of every row the table holds.
+
+        Stored rows may come from a machine whose clock is ahead; a new row must
+        still be the latest of its key.
+        """
+        if table not in self._above_stored:
+            stored = self.read(table).agg(F.unix_micros(F.max("updated_at")).alias("time"), F.max("write_seq").alias("seq")).first()
+            self._last_seq = max(self._last_seq, (stored["time"] or 0) + 1000, stored["seq"] or 0)
+            self._above_stored.add(table)
+        return self.next_seq()
+
     # Reads ----------------------------------------------------------------------
 
     def read(self, table: str) -> DataFrame:
@@ -133,14 +156,14 @@ class ChainStore:
         Returns the write sequence number.
         """
         schema, _key, sort_cols, bloom = TABLES[table]
-        seq = self.next_seq()
+        seq = self._version_above_stored(table)
         data_cols = [c for c in schema.names if c not in ("updated_at", "write_seq")]
         stamped = df.select(
             *[F.col(c).cast(schema[c].dataType).alias(c) for c in data_cols],
             F.timestamp_millis(F.lit(seq // 1000)).alias("updated_at"),
             F.lit(seq).cast("long").alias("write_seq"))
-        writer = (stamped.sortWithinPartitions(*S.SCOPE, *sort_cols).write.mode("append")
-                  .partitionBy(*S.SCOPE).option("compression", "zstd"))
+        writer = (_by_scope(stamped).sortWithinPartitions(*S.SCOPE, *sort_cols).write.mode("append")
+                  .partitionBy(SCOPE_FOLDER).option("compression", "zstd"))
         for c in bloom:
             writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true") \
                            .option(f"parquet.bloom.filter.expected.ndv#{c}", "10000000")
@@ -152,8 +175,8 @@ class ChainStore:
         location, then switch readers to it."""
         schema, _key, sort_cols, _bloom = TABLES[table]
         path = f"{self.root}/compacted/{table}-{self.next_seq()}"
-        (df.select(*schema.names).sortWithinPartitions(*S.SCOPE, *sort_cols)
-         .write.partitionBy(*S.SCOPE).option("compression", "zstd").parquet(path))
+        (_by_scope(df.select(*schema.names)).sortWithinPartitions(*S.SCOPE, *sort_cols)
+         .write.partitionBy(SCOPE_FOLDER).option("compression", "zstd").parquet(path))
         layout = json.loads(json.dumps(self.layout()))
         layout[table] = {"paths": [path], "append": f"{self.root}/tables/{table}-{self.next_seq()}"}
         self._publish(layout)

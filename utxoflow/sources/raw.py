@@ -18,10 +18,6 @@ from utxoflow.functions.conversions import UINT32_MAX
 CORRUPT = "corrupt_document"
 _RAW = "_raw"
 _PARSED = "_doc"
-# Largest number of repeated (coin, network, height) keys that latest_documents
-# broadcasts with their winning version (about 100 bytes a key, so at most
-# about 50 MB); beyond it every document is shuffled by key instead.
-REPEATED_KEYS_BROADCAST_ROWS = 500_000
 
 
 def _uint32_or_null(c: Column) -> Column:
@@ -37,12 +33,15 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     field holding text or a fraction), or has a nonce, locktime, sequence or
     input vout outside 0..2^32-1. Unknown fields are ignored.
     """
-    schema_with_raw = T.StructType(S.DOC_FIELDS + [T.StructField(_RAW, T.StringType())])
-    parsed = F.from_json(F.col("body"), schema_with_raw,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _RAW})
+    # The parser stops after the first value of a text. As the only element of a
+    # list, a body must be one whole value, with nothing but white space around it.
+    wrapped = T.StructType([T.StructField("docs", T.ArrayType(T.StructType(S.DOC_FIELDS))),
+                            T.StructField(_RAW, T.StringType())])
+    parsed = F.from_json(F.concat(F.lit('{"docs":['), F.col("body"), F.lit("]}")), wrapped,
+                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _RAW,
+                          "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     df = replies.withColumn(_PARSED, parsed)
-    doc = F.col(_PARSED)
-    trimmed = F.trim(F.col("body"))
+    doc = F.get(F.col(_PARSED).getField("docs"), 0)
     in_range = (
         _uint32_or_null(doc.getField("nonce"))
         & ~F.exists(F.coalesce(doc.getField("tx"), F.array()), lambda t: (
@@ -51,12 +50,12 @@ def parse_replies(replies: DataFrame) -> DataFrame:
                 ~_uint32_or_null(i.getField("vout")) | ~_uint32_or_null(i.getField("sequence"))))
         ))
     )
-    ok = (F.col("body").isNotNull() & doc.isNotNull() & doc.getField(_RAW).isNull()
-          & trimmed.startswith("{") & trimmed.endswith("}") & in_range)
+    ok = (F.col("body").isNotNull() & doc.isNotNull() & F.col(_PARSED).getField(_RAW).isNull()
+          & (F.size(F.col(_PARSED).getField("docs")) == 1) & in_range)
     ok = F.coalesce(ok, F.lit(False))
     return (df.withColumn("ok", ok)
               .withColumn("reason", F.when(~F.col("ok"), F.lit(CORRUPT)))
-              .withColumn("doc", F.when(F.col("ok"), doc.dropFields(_RAW)))
+              .withColumn("doc", F.when(F.col("ok"), doc))
               .drop(_PARSED))
 
 
@@ -95,71 +94,18 @@ def all_documents(block_docs: DataFrame, replies: DataFrame | None = None) -> Da
     return docs.unionByName(reply_documents(replies))
 
 
-def _ranked_latest(docs: DataFrame) -> DataFrame:
-    """Latest document per key by a window: ``row_number() == 1``. Ties on
-    ``received_at`` are copies; the hash breaks them deterministically."""
+def latest_documents(docs: DataFrame) -> DataFrame:
+    """One document per (coin, network, height): the latest received.
+
+    Ties on ``received_at`` are copies; the hash decides between them, so the
+    choice is the same in every run.
+    """
     w = Window.partitionBy(*S.BLOCK_KEY).orderBy(F.col("received_at").desc_nulls_last(),
                                                  F.col("hash").desc_nulls_last())
     return (docs.withColumn("_rn", F.row_number().over(w))
                 .where(F.col("_rn") == 1).drop("_rn"))
 
 
-def repeated_keys(docs: DataFrame) -> DataFrame:
-    """(coin, network, height) keys that have more than one document, with the
-    winning ``received_at`` and ``hash`` and whether two documents of the key
-    share a ``(received_at, hash)`` (exact copies).
-
-    One aggregation over four narrow columns; partial aggregation collapses
-    each partition's rows before the shuffle, and the version set per key is
-    as small as the number of times one block arrived.
-    """
-    version = F.struct(F.col("received_at"), F.col("hash"))
-    return (docs.groupBy(*S.BLOCK_KEY)
-            .agg(F.count(F.lit(1)).alias("_n"), F.max(version).alias("_w"),
-                 F.size(F.collect_set(version)).alias("_versions"))
-            .where(F.col("_n") > 1)
-            .select(*S.BLOCK_KEY, F.col("_w.received_at").alias("_win_received"),
-                    F.col("_w.hash").alias("_win_hash"),
-                    (F.col("_versions") < F.col("_n")).alias("_copies")))
-
-
-def latest_documents(docs: DataFrame, broadcast_rows: int = REPEATED_KEYS_BROADCAST_ROWS) -> DataFrame:
-    """One document per (coin, network, height): the latest received.
-
-    Documents are large (whole transaction lists) and only a few percent of
-    keys are repeated, so the documents are not shuffled as a whole. The keys
-    that have more than one document, with the ``(received_at, hash)`` that
-    wins, are found from narrow columns alone and counted:
-
-    * none: every document is already the only one of its key;
-    * more than ``broadcast_rows``: every document is ranked by a window over
-      the key, a shuffle of all documents (the window's partial group limit
-      drops repeats that share a partition before they travel);
-    * otherwise the winners are broadcast (their measured count bounds the
-      size). Without exact copies, one broadcast join keeps each document
-      that has no repeat or is its key's winner: a single scan and no
-      shuffle. When some key has exact copies, documents of other keys pass
-      through and only those of repeated keys are shuffled and ranked.
-    """
-    winners = repeated_keys(docs)
-    counts = winners.agg(F.count(F.lit(1)).alias("keys"),
-                         F.count(F.when(F.col("_copies"), F.lit(1))).alias("tied")).first()
-    if counts["keys"] == 0:
-        return docs
-    if counts["keys"] > broadcast_rows:
-        return _ranked_latest(docs)
-    if counts["tied"] == 0:
-        marked = docs.join(F.broadcast(winners), S.BLOCK_KEY, "left")
-        keep = (F.col("_copies").isNull()
-                | (F.col("received_at").eqNullSafe(F.col("_win_received"))
-                   & F.col("hash").eqNullSafe(F.col("_win_hash"))))
-        return marked.where(keep).select(*docs.columns)
-    keys = F.broadcast(winners.select(*S.BLOCK_KEY))
-    single = docs.join(keys, S.BLOCK_KEY, "left_anti")
-    repeats = docs.join(keys, S.BLOCK_KEY, "left_semi")
-    return single.unionByName(_ranked_latest(repeats))
-
-
 def scan_raw_blocks(block_docs: DataFrame, replies: DataFrame | None = None) -> DataFrame:
     """Latest document per scope and height, summarised as header fields,
     ``tx_count`` and ``tx_total_outputs``."""

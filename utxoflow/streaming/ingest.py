@@ -34,21 +34,12 @@ from utxoflow.plans.store import ChainStore, read_parquet_or_empty
 from utxoflow.sources import raw
 from utxoflow.streaming.sinks import run_to_end
 
-MAX_ROUNDS = 1
-
-
-def run_stages(store: ChainStore, docs: DataFrame, replies: DataFrame | None = None,
-               max_rounds: int = MAX_ROUNDS) -> int:
-    """Run follow, history and backfill, at most ``max_rounds`` times or until a
-    round writes nothing; returns the rounds run."""
-    tips = store.stage(raw.source_tip(docs, replies), "tips")
-    for round_no in range(1, max_rounds + 1):
-        written = stages.follow_chain(store, tips).written
-        written += stages.ingest_history(store, docs, replies).written
-        written += stages.backfill_inputs(store, docs, replies).written
-        if written == 0:
-            return round_no
-    return max_rounds
+
+def run_stages(store: ChainStore, docs: DataFrame, replies: DataFrame | None = None) -> None:
+    """Run follow, history and backfill once."""
+    stages.follow_chain(store, store.stage(raw.source_tip(docs, replies), "tips"))
+    stages.ingest_history(store, docs, replies)
+    stages.backfill_inputs(store, docs, replies)
 
 
 def raw_documents(spark: SparkSession, raw_dir: str) -> DataFrame:
