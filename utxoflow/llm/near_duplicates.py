@@ -141,7 +141,8 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, size: int, percent: int)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    members = saved(possibly_named(docs.select("doc_id", "text"), named).join(named, "doc_id", "left_semi")
+    # The ids are distinct. A semi join would be moved in front of the bitmap and shuffle every text.
+    members = saved(possibly_named(docs.select("doc_id", "text"), named).join(named, "doc_id")
                     .mapInArrow(sets, "doc_id long, members array<long>"), "shingle-sets")
     both = pairs.join(members.select(F.col("doc_id").alias("a"), F.col("members").alias("x")), "a") \
                 .join(members.select(F.col("doc_id").alias("b"), F.col("members").alias("y")), "b")
