@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from utxoflow import schemas as S
+from utxoflow.operators import explorer as E
 from utxoflow.operators import heights as H
 from utxoflow.operators import ledger as L
 from utxoflow.operators import normalize as N
@@ -19,6 +20,7 @@ from utxoflow.operators import progress as P
 from utxoflow.operators import resolve as R
 from utxoflow.operators import telemetry as M
 from utxoflow.operators import versions as V
+from utxoflow.session import new_run_dir
 from utxoflow.sources import raw
 from utxoflow.sources.tables import read_table
 
@@ -303,6 +305,54 @@ def address_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
                                     read_table(spark, data_dir, "output_rows"))
 
 
+# Explorer ---------------------------------------------------------------------------
+
+def _all_valid_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest valid document per scope and height from dumps and node replies."""
+    docs = raw.all_documents(read_table(spark, data_dir, "block_docs"), read_table(spark, data_dir, "rpc_replies"))
+    return N.split_valid(raw.latest_documents(docs))[0]
+
+
+def unspent_outputs_at_height(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unspent-output set of each scope half-way up its stored chain."""
+    outputs = read_table(spark, data_dir, "output_rows")
+    return E.unspent_outputs_at_height(_all_valid_docs(spark, data_dir), outputs, E.half_way(outputs))
+
+
+def unspent_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and value of unspent outputs by their age in blocks below the tip."""
+    outputs = read_table(spark, data_dir, "output_rows")
+    heights = outputs.select(*S.SCOPE, F.col("block_height").alias("height"))
+    for source in ("block_docs", "rpc_replies"):
+        heights = heights.unionByName(read_table(spark, data_dir, source).select(*S.SCOPE, "height"))
+    tips = heights.groupBy(*S.SCOPE).agg(F.max("height").alias("height"))
+    return E.unspent_age_profile(_all_valid_docs(spark, data_dir), outputs, tips)
+
+
+def address_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every address's account statement, one row per transaction, with the running balance."""
+    return E.address_statements(_all_valid_docs(spark, data_dir), read_table(spark, data_dir, "output_rows"))
+
+
+def address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses grouped by presumed owner, because transactions spend from them together."""
+    return E.address_clusters(R.resolve_all(_all_valid_docs(spark, data_dir), read_table(spark, data_dir, "output_rows")))
+
+
+def daily_chain_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scope and day: blocks, transactions, value paid, active and new addresses."""
+    valid = _all_valid_docs(spark, data_dir)
+    return E.daily_chain_activity(valid, R.resolve_all(valid, read_table(spark, data_dir, "output_rows")))
+
+
+def transaction_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction with its inputs, outputs and the spenders of those, written as a table in txid order."""
+    valid = _all_valid_docs(spark, data_dir)
+    path = new_run_dir(spark, "transaction_pages")
+    E.write_pages(E.transaction_pages(valid, R.resolve_all(valid, read_table(spark, data_dir, "output_rows"))), path)
+    return spark.read.parquet(path)
+
+
 # Telemetry --------------------------------------------------------------------------
 
 def operation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
