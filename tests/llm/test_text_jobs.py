@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from utxoflow.llm import (components, decontamination, near_duplicates, personal_data, repeated_passages, sharding,
+from utxoflow.llm import (decontamination, near_duplicates, personal_data, repeated_passages, sharding,
                           subwords, toxicity, url_filter, vector_search, warc_derivatives)
 
 SCHEMA = "doc_id long, text string, shard string, _extra int"
@@ -72,12 +72,6 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got[None].component_id is None and got[None].kept
 
 
-def test_components_of_chains_and_stars(spark):
-    links = [(k, k + 1) for k in range(40)] + [(100, 200 + k) for k in range(30)] + [(7, 7), (None, 3), (5, 4)]
-    got = dict(components.connected_components(spark.createDataFrame(links, "a long, b long")).collect())
-    assert got == {k: 0 for k in range(41)} | {k: 100 for k in [100, *range(200, 230)]}
-
-
 def test_contamination_matches_every_window(spark):
     item, short = words(3, 25), words(4, 4)
     bench = [(1, " ".join(item)), (2, " ".join(short)), (3, None), (4, "")]

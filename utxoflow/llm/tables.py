@@ -1,4 +1,4 @@
-"""Reading corpus tables and keeping intermediate results in the shared folder."""
+"""Reading corpus tables, naming their rows and keeping intermediate results."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from utxoflow.session import new_run_dir
+from utxoflow.session import saved
+
+__all__ = ["bound", "possibly_named", "read_table", "row_keys", "saved"]
 
 PAGE = 32768  # bits in one of Spark's bitmaps
 MARKS = 1024 * PAGE
@@ -17,18 +19,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate result below the session's checkpoint folder and read it back.
-
-    The copy cuts the lineage: when an executor is lost, later steps read the
-    shared files again instead of repeating the work. Its known size also lets
-    the planner decide whether it is small enough to broadcast.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def row_keys(*columns: str) -> list[Column]:
     """Two 64-bit hashes of the named columns, ``_key1`` and ``_key2``.
 
