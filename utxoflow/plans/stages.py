@@ -25,6 +25,10 @@ from utxoflow.sources import raw
 SCOPE = S.SCOPE
 
 
+class FaultyBlocks(Exception):
+    """A stage met blocks that it can't ingest and was told to fail on them."""
+
+
 @dataclass
 class StageResult:
     """Headers a stage wrote (``None`` when it wrote none) and its rejects."""
@@ -94,6 +98,18 @@ def _quarantine(store: ChainStore, rejects: DataFrame) -> None:
         store.append(fresh, "quarantine")
 
 
+def _handle_rejects(store: ChainStore, rejects: DataFrame, on_error: str) -> None:
+    """Record rejects; with ``on_error='fail'`` stop the stage if there are any."""
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
+    first = rejects.orderBy(*SCOPE, "height", "reason").first()
+    if first is None:
+        return
+    _quarantine(store, rejects)
+    if on_error == "fail":
+        raise FaultyBlocks(f"{first['coin']} {first['network']} block {first['height']}: {first['reason']}")
+
+
 def _untried(store: ChainStore, block_docs: DataFrame, replies: DataFrame | None) -> DataFrame:
     """Heights with a document that isn't known to be faulty.
 
@@ -107,7 +123,7 @@ def _untried(store: ChainStore, block_docs: DataFrame, replies: DataFrame | None
 
 
 def ingest_history(store: ChainStore, block_docs: DataFrame, replies: DataFrame | None = None,
-                   chunk_size: int | None = None, limit: int | None = None) -> StageResult:
+                   chunk_size: int | None = None, limit: int | None = None, on_error: str = "quarantine") -> StageResult:
     """For heights whose latest status is ``new`` and that have a valid document,
     write transactions, outputs and the output lookup, then the header as
     ``unprocessed``. Invalid or undecodable documents are quarantined with
@@ -116,7 +132,8 @@ def ingest_history(store: ChainStore, block_docs: DataFrame, replies: DataFrame
     ``chunk_size`` limits a run to the lowest chunk of heights that has new
     ones (the work list of ``history_pending_heights``), ``limit`` to so many
     heights per scope; both count only heights with a document that isn't in
-    quarantine. By default every new height is taken.
+    quarantine. By default every new height is taken. With ``on_error='fail'``
+    a faulty document stops the run before any block of it is written.
     """
     block_rows = store.read("block_rows")
     if chunk_size is not None or limit is not None:
@@ -139,8 +156,7 @@ def ingest_history(store: ChainStore, block_docs: DataFrame, replies: DataFrame
                    .distinct())
         rejects = rejects.unionByName(corrupt)
     rejects = store.stage(rejects, "history-rejects")
-    if not rejects.isEmpty():
-        _quarantine(store, rejects)
+    _handle_rejects(store, rejects, on_error)
     if valid.isEmpty():
         return StageResult(N.block_headers(valid), rejects, 0)
     store.append(N.flatten_transactions(valid), "transaction_rows")
@@ -151,11 +167,12 @@ def ingest_history(store: ChainStore, block_docs: DataFrame, replies: DataFrame
 
 
 def backfill_inputs(store: ChainStore, block_docs: DataFrame, replies: DataFrame | None = None,
-                    limit: int | None = None) -> StageResult:
+                    limit: int | None = None, on_error: str = "quarantine") -> StageResult:
     """For unprocessed heights at or below the {unprocessed, processed}
     frontier, resolve every input against earlier outputs; write the inputs
     of blocks whose inputs all resolve, then their headers as ``processed``.
-    Blocks with an unresolved input are quarantined and keep their status.
+    Blocks with an unresolved input are quarantined and keep their status; with
+    ``on_error='fail'`` one such block stops the run before anything is written.
     """
     waiting = H.backfill_pending_heights(store.read("block_rows"))
     if limit is not None:
@@ -182,8 +199,7 @@ def backfill_inputs(store: ChainStore, block_docs: DataFrame, replies: DataFrame
                             .select(*SCOPE, "height", "hash", F.lit("backfill").alias("stage"),
                                     "reason", "unresolved")))
     rejects = store.stage(rejects, "backfill-rejects")
-    if not rejects.isEmpty():
-        _quarantine(store, rejects)
+    _handle_rejects(store, rejects, on_error)
     bad = failed.select(*SCOPE, F.col("height").alias("block_height")).distinct()
     good_inputs = resolved.join(bad, SCOPE + ["block_height"], "left_anti")
     good_docs = valid.join(bad.withColumnRenamed("block_height", "height"), SCOPE + ["height"], "left_anti")
