@@ -165,8 +165,10 @@ class ChainStore:
         writer = (_by_scope(stamped).sortWithinPartitions(*S.SCOPE, *sort_cols).write.mode("append")
                   .partitionBy(SCOPE_FOLDER).option("compression", "zstd"))
         for c in bloom:
+            # Of ten sizes up to a megabyte, each file gets the smallest filter that suits its values.
             writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true") \
-                           .option(f"parquet.bloom.filter.expected.ndv#{c}", "10000000")
+                           .option("parquet.bloom.filter.adaptive.enabled", "true") \
+                           .option(f"parquet.bloom.filter.candidates.number#{c}", "10")
         writer.parquet(self.layout()[table]["append"])
         return seq
 
