@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from utxoflow import schemas as S
+from utxoflow.operators import audit, tracing
 from utxoflow.operators import explorer as E
 from utxoflow.operators import heights as H
 from utxoflow.operators import ledger as L
@@ -20,8 +21,8 @@ from utxoflow.operators import progress as P
 from utxoflow.operators import resolve as R
 from utxoflow.operators import telemetry as M
 from utxoflow.operators import versions as V
-from utxoflow.session import new_run_dir
-from utxoflow.sources import raw
+from utxoflow.session import new_run_dir, saved
+from utxoflow.sources import node_log, raw
 from utxoflow.sources.tables import read_table
 
 DEFAULT_SEED = 42
@@ -353,6 +354,28 @@ def transaction_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def trace_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outputs that funds of each scope's busiest address may have reached, and in how many hops."""
+    return tracing.trace_funds(_all_valid_docs(spark, data_dir), read_table(spark, data_dir, "output_rows"))
+
+
+# Nodes ------------------------------------------------------------------------------
+
+def scan_live_node(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What running nodes gave for every height they were asked for, from the log of their calls."""
+    return node_log.scan_node(read_table(spark, data_dir, "node_calls")).select(
+        *S.BLOCK_KEY, "outcome", "hash", "received_at", F.size("doc.tx").cast("long").alias("tx_count"))
+
+
+def audit_stored_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored blocks against the source's current documents, those of nodes before those of dumps."""
+    given = saved(node_log.node_documents(node_log.scan_node(read_table(spark, data_dir, "node_calls"))), "node-documents")
+    dumped = raw.all_documents(read_table(spark, data_dir, "block_docs"), read_table(spark, data_dir, "rpc_replies"))
+    others = raw.latest_documents(dumped.join(given.select(*S.BLOCK_KEY), S.BLOCK_KEY, "left_anti"))
+    return audit.audit_stored_blocks(N.split_valid(others.unionByName(given))[0],
+                                     read_table(spark, data_dir, "block_rows"), read_table(spark, data_dir, "output_rows"))
+
+
 # Telemetry --------------------------------------------------------------------------
 
 def operation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -427,6 +450,19 @@ def backfill_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
                                   read_table(spark, data_dir, "rpc_replies")).headers
 
 
+def sync_new_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring chains that only their nodes hold into an empty store; status of every height up to the tip."""
+    from utxoflow.plans import sync
+    from utxoflow.plans.store import ChainStore
+    calls = read_table(spark, data_dir, "node_calls").join(
+        read_table(spark, data_dir, "block_rows").select(*S.SCOPE).distinct(), S.SCOPE, "left_anti")
+    scan = saved(node_log.scan_node(calls), "node-scan")
+    documents = node_log.node_documents(scan)
+    store = ChainStore(spark, new_run_dir(spark, "sync_new_chain"))
+    sync.sync_chain(store, node_log.node_tips(calls), documents)
+    return sync.sync_report(store, documents, scan)
+
+
 def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the block and output tables keeping only their latest rows."""
     from utxoflow.plans import stages

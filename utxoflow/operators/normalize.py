@@ -38,6 +38,12 @@ def tx_count() -> Column:
     return F.size(_tx_field("txid")).cast("long")
 
 
+def output_value() -> Column:
+    """Satoshis of all outputs of a document."""
+    vouts = F.flatten(F.transform(_tx_field("vout"), lambda v: F.coalesce(v, F.array())))
+    return F.aggregate(vouts, F.lit(0).cast("long"), lambda total, o: total + to_satoshis(o.getField("value")))
+
+
 def _any_tx(name: str, pred) -> Column:
     return F.exists(_tx_field(name), pred)
 

@@ -168,6 +168,17 @@ INPUT_SCHEMA = T.StructType(INPUT_FIELDS + VERSION_FIELDS)
 INPUT_COLUMNS = [f.name for f in INPUT_FIELDS]
 INPUT_KEY = SCOPE + ["block_height", "txid", "input_index"]
 
+NODE_CALL_SCHEMA = T.StructType([
+    T.StructField("call_no", T.LongType()),
+    T.StructField("coin", T.StringType()),
+    T.StructField("network", T.StringType()),
+    T.StructField("called_at", T.TimestampType()),
+    T.StructField("method", T.StringType()),
+    T.StructField("argument", T.StringType()),
+    T.StructField("reply", T.StringType()),
+    T.StructField("error", T.StringType()),
+])
+
 CHAIN_SCOPE_SCHEMA = T.StructType([
     T.StructField("coin", T.StringType()),
     T.StructField("network", T.StringType()),

@@ -75,7 +75,12 @@ def parse_rpc_replies(replies: DataFrame) -> DataFrame:
 
 def reply_documents(replies: DataFrame) -> DataFrame:
     """Decodable replies as documents with the raw block schema."""
-    p = parse_replies(replies).where(F.col("ok"))
+    return parsed_documents(parse_replies(replies))
+
+
+def parsed_documents(parsed: DataFrame) -> DataFrame:
+    """The rows of ``parse_replies`` that hold a document, with the raw block schema."""
+    p = parsed.where(F.col("ok"))
     cols = [F.col("coin"), F.col("network"), F.col("received_at")]
     for field in S.DOC_FIELDS:
         c = F.col("doc").getField(field.name)

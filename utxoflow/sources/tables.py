@@ -22,6 +22,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "output_rows": S.OUTPUT_SCHEMA,
     "op_events": S.OP_EVENT_SCHEMA,
     "chain_scopes": S.CHAIN_SCOPE_SCHEMA,
+    "node_calls": S.NODE_CALL_SCHEMA,
 }
 
 
