@@ -1,9 +1,12 @@
 """Nearest vectors by a forest of random-projection trees.
 
 Each tree halves a sample of the vectors again and again by a plane between two
-random ones, and then every vector of the table is put into the leaf it falls
-in. A query visits leaves of all trees through one queue, those it misses by the
-smallest margin first, and its candidates are ranked by their exact cosine.
+random ones. A query visits leaves of all trees through one queue, those it
+misses by the smallest margin first. Every vector of the table is then put into
+the leaves it falls in and compared exactly with the queries that visit them.
+
+Queries go out to the tasks in blocks of bounded size, so the table itself is
+never shuffled; a task returns only its nearest few vectors for each query.
 """
 
 from __future__ import annotations
@@ -12,116 +15,163 @@ import heapq
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from utxoflow.llm.tables import read_table, row_keys
+from utxoflow.llm.tables import read_table, row_keys, saved
 
 # At most this many vectors shape the trees; all vectors are indexed.
 SAMPLE_ROWS = 20_000
 TREES = 12
 LEAF_ROWS = 100
-VISITED_LEAVES = 130
+VISITED_LEAVES = 180
 NEAREST = 5
+# Queries compared in one pass over the table, on average.
+QUERY_BLOCK = 8_192
+# Queries and vectors compared at a time within a task.
+QUERY_SLICE, VECTOR_SLICE = 1_024, 4_096
 
 
-class Tree:
-    """Planes and children of one tree; a negative child is leaf ``-child - 1``."""
+class Forest:
+    """Planes of all trees in one matrix; a negative child is leaf ``-child - 1``."""
 
-    def __init__(self, points: np.ndarray, leaf_rows: int, random: np.random.Generator):
-        self.planes: list[np.ndarray] = []
-        self.offsets: list[float] = []
-        self.children: list[list[int]] = []
+    def __init__(self, points: np.ndarray, trees: int, leaf_rows: int, random: np.random.Generator):
+        planes: list[np.ndarray] = []
+        cuts: list[float] = []
+        children: list[list[int]] = []
         self.leaves = 0
-        self.root = self._grow(points, leaf_rows, random)
-
-    def _grow(self, points: np.ndarray, leaf_rows: int, random: np.random.Generator) -> int:
-        if len(points) > leaf_rows:
-            a, b = points[random.choice(len(points), 2, replace=False)]
-            side = points @ (a - b)
-            cut = float(np.median(side))
-            above = side > cut
-            if 0 < above.sum() < len(points):
-                node = len(self.planes)
-                self.planes.append(a - b)
-                self.offsets.append(cut)
-                self.children.append([0, 0])
-                self.children[node] = [self._grow(points[~above], leaf_rows, random), self._grow(points[above], leaf_rows, random)]
-                return node
-        self.leaves += 1
-        return -self.leaves
-
-    def leaf_of(self, points: np.ndarray) -> np.ndarray:
-        """Leaf of each point."""
-        at = np.full(len(points), self.root)
-        while (inner := np.flatnonzero(at >= 0)).size:
-            for node in np.unique(at[inner]):
-                here = np.flatnonzero(at == node)
-                at[here] = np.array(self.children[node])[(points[here] @ self.planes[node] > self.offsets[node]).astype(int)]
-        return -at - 1
 
+        def grow(rows: np.ndarray) -> int:
+            if len(rows) > leaf_rows:
+                a, b = points[rows[random.choice(len(rows), 2, replace=False)]]
+                plane = (a - b) / np.linalg.norm(a - b)
+                side = points[rows] @ plane
+                cut = float(np.median(side))
+                above = side > cut
+                if 0 < above.sum() < len(rows):
+                    node = len(planes)
+                    planes.append(plane)
+                    cuts.append(cut)
+                    children.append([0, 0])
+                    children[node] = [grow(rows[~above]), grow(rows[above])]
+                    return node
+            self.leaves += 1
+            return -self.leaves
+
+        self.roots = [grow(np.arange(len(points))) for _ in range(trees)]
+        # A last plane that nothing asks for keeps the arrays two-dimensional.
+        self.planes = np.array([*planes, np.zeros(points.shape[1])], np.float32)
+        self.cuts = np.array([*cuts, 0], np.float32)
+        self.children = np.array([*children, [0, 0]])
+
+    def margins(self, points: np.ndarray) -> np.ndarray:
+        return points.astype(np.float32) @ self.planes.T - self.cuts
+
+    def leaves_of(self, points: np.ndarray) -> np.ndarray:
+        """Leaf of each point in every tree."""
+        side = (self.margins(points) > 0).astype(np.int8)
+        row = np.arange(len(points))[:, None]
+        at = np.tile(np.array(self.roots), (len(points), 1))
+        while (at >= 0).any():
+            node = np.maximum(at, 0)
+            at = np.where(at >= 0, self.children[node, side[row, node]], at)
+        return -at - 1
 
-def leaves_to_visit(trees: list[Tree], query: np.ndarray, count: int) -> list[tuple[int, int]]:
-    """(tree, leaf) pairs by one queue over all trees, the smallest missed margin first."""
-    queue, found = [(0.0, t, tree.root) for t, tree in enumerate(trees)], []
-    heapq.heapify(queue)
-    while queue and len(found) < count:
-        missed, t, node = heapq.heappop(queue)
-        if node < 0:
-            found.append((t, -node - 1))
-            continue
-        tree = trees[t]
-        margin = float(query @ tree.planes[node]) - tree.offsets[node]
-        near, far = tree.children[node][margin > 0], tree.children[node][margin <= 0]
-        heapq.heappush(queue, (missed, t, near))
-        heapq.heappush(queue, (max(missed, abs(margin) / float(np.linalg.norm(tree.planes[node]) or 1)), t, far))
-    return found
-
-
-def _matrix(column) -> np.ndarray:
-    points = np.array(column.to_pylist(), dtype=float)
+    def leaves_to_visit(self, query: np.ndarray, count: int) -> list[int]:
+        """Leaves by one queue over all trees, the smallest missed margin first."""
+        margins, children = self.margins(query[None, :])[0].tolist(), self.children
+        queue, found = [(0.0, root) for root in self.roots], []
+        heapq.heapify(queue)
+        while queue and len(found) < count:
+            missed, node = heapq.heappop(queue)
+            while node >= 0:
+                below, above = children[node].tolist()
+                near, far = (above, below) if margins[node] > 0 else (below, above)
+                heapq.heappush(queue, (max(missed, abs(margins[node])), far))
+                node = near
+            found.append(-node - 1)
+        return found
+
+
+def _points(column: pa.Array) -> np.ndarray:
+    """Vectors of equal length as rows of length one, in double precision."""
+    points = column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
+    points /= np.abs(points).max(axis=1, keepdims=True)
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
-def _placed(rows: DataFrame, trees: list[Tree], visits: int | None) -> DataFrame:
-    """Each vector with its leaves: one of every tree, or ``visits`` in all for queries."""
-    shared = rows.sparkSession.sparkContext.broadcast(trees)
+def _few_of_equal(keys: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
+    """Places of the ``count`` smallest distinct ids of each key."""
+    order = np.lexsort((ids, keys))
+    keys, ids = keys[order], ids[order]
+    fresh = np.append(True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1]))
+    order, keys = order[fresh], keys[fresh]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    rank = np.arange(len(keys)) - np.repeat(first, np.diff(np.append(first, len(keys))))
+    return order[rank < count]
+
+
+def _best(query: np.ndarray, score: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """The ``count`` nearest of each query, ties to the smaller id, repeats once."""
+    order = np.lexsort((ids, -score, query))
+    query, score, ids = query[order], score[order], ids[order]
+    fresh = np.append(True, (query[1:] != query[:-1]) | (score[1:] != score[:-1]) | (ids[1:] != ids[:-1]))[:len(query)]
+    query, score, ids = query[fresh], score[fresh], ids[fresh]
+    rank = np.arange(len(query)) - np.searchsorted(query, query)
+    return query[rank < count], score[rank < count], ids[rank < count]
 
-    def place(batches):
+
+def _compare(forest: Forest, asked: np.ndarray, own: np.ndarray, visits: list[np.ndarray], points: np.ndarray,
+             ids: np.ndarray, nearest: int) -> tuple[np.ndarray, ...]:
+    """(query, score, id) of the nearest ``points`` that share a visited leaf with a query.
+
+    ``visits`` has, for each leaf, the queries that visit it.
+    """
+    places = forest.leaves_of(points).ravel()
+    order = np.argsort(places, kind="stable")
+    leaves, starts = np.unique(places[order], return_index=True)
+    members = np.split(order // len(forest.roots), starts[1:])
+    scores = np.full((len(asked), len(points)), -np.inf)
+    for leaf, inside in zip(leaves, members, strict=True):
+        if len(visitors := visits[leaf]):
+            scores[visitors[:, None], inside] = asked[visitors] @ points[inside].T
+    scores[own[:, None] == ids] = -np.inf
+    least = np.partition(scores, -nearest, axis=1)[:, -nearest] if len(points) > nearest else np.full(len(asked), -np.inf)
+    query, place = np.nonzero((scores >= least[:, None] - 1e-12) & (scores > -np.inf))
+    # Summed row by row, equal vectors get equal scores whatever stands beside them.
+    return _best(query, (points[place] * asked[query]).sum(axis=1), ids[place], nearest)
+
+
+def _answers(vectors: DataFrame, forest: Forest, queries: pa.Table, nearest: int) -> DataFrame:
+    """For one block of queries, the nearest vectors that each task finds."""
+    shared = vectors.sparkSession.sparkContext.broadcast(
+        (forest, _points(queries["vector"].combine_chunks()), queries["vec_id"].to_numpy()))
+
+    def read(batches):
+        forest, asked, own = shared.value
+        slices = []
+        for start in range(0, len(asked), QUERY_SLICE):
+            part = asked[start:start + QUERY_SLICE]
+            pairs = np.array([(leaf, k) for k, q in enumerate(part) for leaf in forest.leaves_to_visit(q, VISITED_LEAVES)])
+            pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
+            visits = np.split(pairs[:, 1], np.searchsorted(pairs[:, 0], np.arange(1, forest.leaves)))
+            slices.append((start, part, own[start:start + QUERY_SLICE], visits))
+        found = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            points, own = _matrix(batch["vector"]), shared.value
-            if visits:
-                leaves = [[t << 32 | leaf for t, leaf in leaves_to_visit(own, p, visits)] for p in points]
-            else:
-                leaves = np.stack([(t << 32) | tree.leaf_of(points) for t, tree in enumerate(own)], axis=1).tolist()
-            yield batch.append_column("leaves", pa.array(leaves, pa.list_(pa.int64())))
-
-    return rows.mapInArrow(place, "vec_id long, vector array<double>, _key1 long, _key2 long, leaves array<long>")
-
-
-def _ranked_in_leaf(nearest: int):
-    """Ranks the vectors of one leaf for the queries that visit it."""
-    def rank(queries: pa.Table, members: pa.Table) -> pa.Table:
-        columns: tuple[list, ...] = [], [], [], []
-        if queries.num_rows and members.num_rows:
-            asked, known = _matrix(queries["vector"]), _matrix(members["vector"])
-            ids = members["vec_id"].to_numpy()
-            keys = [queries[k].to_pylist() for k in ("_key1", "_key2")]
-            for start in range(0, len(asked), 256):
-                for k, close in enumerate(asked[start:start + 256] @ known.T, start):
-                    least = np.partition(close, -nearest)[-nearest] if len(close) > nearest else -2.0
-                    # Summed row by row, equal vectors get equal scores whatever stands beside them.
-                    chosen = np.flatnonzero(close >= least - 1e-12)
-                    scores = (known[chosen] * asked[k]).sum(axis=1)
-                    best = np.lexsort((ids[chosen], -scores))[:nearest]
-                    for column, values in zip(columns, ([keys[0][k]] * len(best), [keys[1][k]] * len(best),
-                                                        ids[chosen][best].tolist(), scores[best].tolist()), strict=True):
-                        column.extend(values)
-        kinds = pa.int64(), pa.int64(), pa.int64(), pa.float64()
-        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["_key1", "_key2", "vec_id", "score"])
-    return rank
+            for at in range(0, batch.num_rows, VECTOR_SLICE):
+                rows = batch.slice(at, VECTOR_SLICE)
+                ids = rows["vec_id"].to_numpy()
+                few = _few_of_equal(rows["_key1"].to_numpy(), ids, nearest + 1)
+                points, ids = _points(rows["vector"])[few], ids[few]
+                for start, part, own_ids, visits in slices:
+                    query, score, near = _compare(forest, part, own_ids, visits, points, ids, nearest)
+                    found = tuple(map(np.append, found, (query + start, score, near)))
+                found = _best(*found, nearest)
+        yield pa.RecordBatch.from_arrays([pa.array(own[found[0]]), pa.array(found[2]), pa.array(found[1])],
+                                         names=["query_id", "vec_id", "score"])
+
+    return vectors.mapInArrow(read, "query_id long, vec_id long, score double")
 
 
 def search(vectors: DataFrame, is_query, nearest: int = NEAREST) -> DataFrame:
@@ -131,37 +181,30 @@ def search(vectors: DataFrame, is_query, nearest: int = NEAREST) -> DataFrame:
     them. The score is the cosine in double precision, ties go to the smaller
     vec_id. Rows without an id, and vectors that are null, empty, zero, hold null
     or non-finite numbers or have another length than the first of the sample
-    take no part. Equal vectors are searched once, and of each such group the
-    ``nearest + 1`` smallest ids are candidates, which is all that a result can
-    hold. Repeated rows count once.
+    take no part. Repeated rows count once. Other columns are ignored.
     """
-    good = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector")).where(
-        F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        & F.exists("vector", lambda x: x != 0)).select("*", *row_keys("vector")).distinct()
-    sample = good.orderBy("_key1", "vec_id").limit(SAMPLE_ROWS).select("vector").toArrow()["vector"].to_pylist()
-    empty = "query_id long, rank int, vec_id long, score double"
-    if not sample:
-        return vectors.sparkSession.createDataFrame([], empty)
-    width = len(sample[0])
-    points = np.unique(np.array([v for v in sample if len(v) == width]), axis=0)
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
-    random = np.random.default_rng(5)
-    trees = [Tree(points, LEAF_ROWS, random) for _ in range(TREES)]
-    good = good.where(F.size("vector") == width)
-
-    by_id = Window.partitionBy("_key1", "_key2").orderBy("vec_id")
-    members = good.withColumn("n", F.row_number().over(by_id)).where(F.col("n") <= nearest + 1).drop("n")
-    queries = good.where(is_query)
-    index = _placed(members, trees, None).select("vec_id", "vector", F.explode("leaves").alias("leaf"))
-    asked = _placed(queries.dropDuplicates(["_key1", "_key2"]), trees, VISITED_LEAVES).select(
-        "_key1", "_key2", "vector", F.explode("leaves").alias("leaf"))
-    scored = asked.groupBy("leaf").cogroup(index.groupBy("leaf")).applyInArrow(
-        _ranked_in_leaf(nearest + 1), "_key1 long, _key2 long, vec_id long, score double")
-    best = Window.partitionBy("_key1", "_key2").orderBy(F.desc("score"), "vec_id")
-    found = scored.distinct().withColumn("n", F.row_number().over(best)).where(F.col("n") <= nearest + 1).drop("n")
+    v, infinite = F.col("vector"), float("inf")
+    # Looking for a number that isn't there gives null, not false, if the vector holds a null.
+    good = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector")).where(
+        F.col("vec_id").isNotNull() & (F.array_max(v) < infinite) & (F.array_min(v) > -infinite)
+        & ((F.array_max(v) != 0) | (F.array_min(v) != 0)) & F.array_contains(v, float("nan")).isNotNull())
+    sample = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("vector", F.size("vector").alias("n")).toArrow()
+    if not sample.num_rows:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    width = sample["n"][0].as_py()
+    points = _points(sample.filter(pc.equal(sample["n"], width))["vector"].combine_chunks())
+    forest = Forest(np.unique(points, axis=0), TREES, LEAF_ROWS, np.random.default_rng(5))
+
+    good = good.where(F.size("vector") == width).select("vec_id", "vector", row_keys("vector")[0])
+    queries = saved(good.where(is_query).distinct(), "vector-queries")
+    blocks = -(-queries.count() // QUERY_BLOCK)
+    found = vectors.sparkSession.createDataFrame([], "query_id long, vec_id long, score double")
+    for block in range(blocks):
+        asked = queries.where(F.pmod(F.xxhash64("vec_id", "_key1"), F.lit(blocks)) == block).toArrow()
+        if asked.num_rows:
+            found = found.unionByName(_answers(good, forest, asked, nearest))
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (queries.select(F.col("vec_id").alias("query_id"), "_key1", "_key2").join(found, ["_key1", "_key2"])
-            .where("vec_id <> query_id").withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= nearest)
+    return (found.distinct().withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= nearest)
             .select("query_id", "rank", "vec_id", "score"))
 
 
