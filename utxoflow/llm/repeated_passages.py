@@ -15,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from utxoflow.llm.tables import possibly_named, read_table, row_keys, saved
+from utxoflow.llm.tables import joined_with_counted, possibly_named, read_table, row_keys, saved
 from utxoflow.llm.words import gram_hashes, word_hashes, words_of
 
 WINDOW = 50
@@ -101,13 +101,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     long = seen.where(F.col("n_words") >= WINDOW).join(firsts, ["_text1", "_text2"])
     copies = long.where("doc_id > first_id").select(*row).distinct().withColumn("copy", F.lit(True))
     anchors = saved(long.where("doc_id = first_id").select(*row, F.explode("anchors").alias("anchor")), "passage-anchors")
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
-    holders = saved(anchors.join(shared, "anchor").groupBy(*row).agg(F.collect_set("anchor").alias("shared")), "passage-holders")
+    number = F.count(F.lit(1)).alias("n")
+    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), number).where("a < b").select("anchor", "n")
+    holders = saved(joined_with_counted(anchors, shared, "anchor").groupBy(*row).agg(F.collect_set("anchor").alias("shared")), "passage-holders")
     windows = saved(possibly_named(keyed.select(*row, "text"), holders).join(holders, row)
                     .mapInArrow(_windows, "doc_id long, _key1 long, starts array<long>, hashes array<long>"), "passage-windows") \
         .select(*row, F.explode(F.arrays_zip("starts", "hashes")).alias("w")).select(*row, "w.*")
-    earliest = windows.groupBy("hashes").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    repeats = saved(windows.join(earliest.select("hashes", "a"), "hashes").where("doc_id > a")
+    earliest = windows.groupBy("hashes").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), number).where("a < b")
+    repeats = saved(joined_with_counted(windows, earliest.select("hashes", "a", "n"), "hashes").where("doc_id > a")
                     .groupBy(*row).agg(F.collect_set("starts").alias("starts")), "passage-repeats")
     cut = possibly_named(keyed.select(*row, "text"), repeats).join(repeats, row) \
         .mapInArrow(_cut, "doc_id long, _key1 long, cut long, cut_digest string, cut_text string").dropDuplicates(row)

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from utxoflow.session import saved
 
-__all__ = ["bound", "possibly_named", "read_table", "row_keys", "saved"]
+__all__ = ["bound", "joined_with_counted", "possibly_named", "read_table", "row_keys", "saved"]
 
 PAGE = 32768  # bits in one of Spark's bitmaps
 MARKS = 1024 * PAGE
+# A key in more than one of so many rows is frequent; there can't be more of them than that.
+FREQUENT = 1000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,6 +48,19 @@ def possibly_named(docs: DataFrame, ids: DataFrame) -> DataFrame:
             .select(*docs.columns))
 
 
+def joined_with_counted(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows`` with ``keys``, each of which says in ``n`` how many rows have it.
+
+    Rows of frequent keys meet a broadcast list of at most ``FREQUENT`` keys where
+    they are, so no task gets all rows of one key; the others are shuffled.
+    """
+    keys = saved(keys, "counted-keys")
+    total = keys.agg(F.sum("n")).first()[0] or 0
+    frequent = F.broadcast(keys.where(F.col("n") * FREQUENT > total).drop("n"))
+    rare = keys.where(F.col("n") * FREQUENT <= total).drop("n")
+    return rows.join(frequent, key).unionByName(rows.join(frequent, key, "left_anti").join(rare, key))
+
+
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` worked out once.
 
