@@ -47,6 +47,26 @@ def test_sharding_keeps_repeated_rows_and_nulls(spark):
     assert sharding.shuffle_into_shards(frame(spark, rows).limit(0), ["doc_id"], 3).count() == 0
 
 
+def shingle_sets(rows):
+    sets = {}
+    for i, text in rows:
+        w = (text or "").encode().lower().split()
+        sets[i] = {tuple(w[k:k + 3]) for k in range(max(1, len(w) - 2))} if w else set()
+    return sets
+
+
+def groups_of_all_pairs(sets):
+    group = {i: i for i in sets if i is not None}
+    links = [(a, b) for a, b in itertools.combinations(group, 2)
+             if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    before = None
+    while before != group:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return group
+
+
 def test_near_duplicates_match_all_pairs(spark):
     base, rows = words(1, 150), list(ODD)
     for k in range(60):
@@ -56,22 +76,45 @@ def test_near_duplicates_match_all_pairs(spark):
         rows.append((k, " ".join(text).upper() if k % 9 == 0 else " ".join(text)))
     rows += [(100 + k, " ".join(words(50 + k, 80))) for k in range(20)] + [(200, rows[-1][1])]
     got = {r.doc_id: r for r in near_duplicates.near_duplicates(frame(spark, rows), 3, 85).collect()}
-    sets = {}
-    for i, text in rows:
-        w = (text or "").encode().lower().split()
-        sets[i] = {tuple(w[k:k + 3]) for k in range(max(1, len(w) - 2))} if w else set()
-    group = {i: i for i in sets if i is not None}
-    for _ in group:
-        for a, b in itertools.combinations(group, 2):
-            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-                group[a] = group[b] = min(group[a], group[b])
-        if all(group[group[i]] == group[i] for i in group):
-            break
+    sets = shingle_sets(rows)
+    group = groups_of_all_pairs(sets)
     assert {i: got[i].component_id for i in group} == group
     assert {i: got[i].n_shingles for i in sets} == {i: len(s) for i, s in sets.items()}
     assert got[None].component_id is None and got[None].kept
 
 
+def form_letters(count):
+    """Made-up letters on one form; every third takes over half of its own words from the one before."""
+    form, rows, last = words(2, 250), [], []
+    for k in range(count):
+        own = [f"own{k}x{place}" for place in range(50)]
+        if k % 3 == 2:
+            own[:27] = last[:27]
+        rows.append((k * 101 % count, " ".join([*form, *own])))
+        last = own
+    return rows
+
+
+def edited_forms(count):
+    """Made-up copies of one form that is not among them, each with words replaced at four places of its own."""
+    form, rows = words(2, 150), []
+    for k in range(count):
+        text = list(form)
+        for place in random.Random(k).sample(range(0, 150, 5), 4):
+            text[place] = f"new{k % 90}x{place}"
+        rows.append((k, " ".join(text)))
+    return rows
+
+
+@pytest.mark.parametrize("rows", [form_letters(300), edited_forms(300)], ids=["letters", "edited"])
+def test_large_families_without_a_central_text_match_all_pairs(spark, monkeypatch, rows):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 70)
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(frame(spark, rows), 3, 85).collect()}
+    expected = groups_of_all_pairs(shingle_sets(rows))
+    assert 10 < len(set(expected.values())) < len(rows)
+    assert got == expected
+
+
 def test_contamination_matches_every_window(spark):
     item, short = words(3, 25), words(4, 4)
     bench = [(1, " ".join(item)), (2, " ".join(short)), (3, None), (4, "")]

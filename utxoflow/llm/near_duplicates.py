@@ -2,10 +2,10 @@
 
 Every document gets a signature in each of several trees. Documents that agree
 in the first levels of a tree share a region of it. In a small region all are
-compared; a crowded region goes deeper: sorted by the further levels, each
-document is compared with those next to it (the longest common prefixes) and
-with the region's most central ones. Candidates are confirmed on their whole
-shingle sets, and linked documents form groups.
+compared. Documents of crowded regions are searched exactly: two that are alike
+enough have one of their rarest shingles in common. Where even those are common,
+as among copies of one form, all documents are compared in blocks. Linked
+documents form groups.
 """
 
 from __future__ import annotations
@@ -17,17 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from utxoflow.llm.tables import possibly_named, read_table, saved
+from utxoflow.llm.tables import joined_with_counted, possibly_named, read_table, saved
 from utxoflow.llm.words import gram_hashes, mixed, word_hashes, words_of
 from utxoflow.operators.components import connected_components
 
 TREES = 48
 LEVELS = 8
 MISSED = 1e-6
-# Regions up to this size compare all their documents.
+# Up to so many documents of one region, or with one rare shingle, are paired directly.
 SMALL_REGION = 24
-NEIGHBOURS = 2
-CENTRES = 3
+# Shingles are counted by hash in so many places.
+COUNTERS = 1 << 20
+# Documents and shingles in a block of those compared all with all, on average at most.
+BLOCK_ROWS, BLOCK_SHINGLES = 1_024, 1 << 22
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(0, 2**31, TREES * LEVELS, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 2**32, TREES * LEVELS, dtype=np.uint32)[:, None]
@@ -60,15 +62,13 @@ def signature(members: np.ndarray) -> np.ndarray:
     return smallest.reshape(TREES, LEVELS)
 
 
-def _tree_keys(members: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each tree the hash of the first ``depth`` levels and the next two levels as one number."""
+def _regions(members: np.ndarray, depth: int) -> np.ndarray:
+    """For each tree the hash of the first ``depth`` levels."""
     levels = signature(members).astype(np.uint64)
     region = np.arange(1, TREES + 1, dtype=np.uint64)
     for level in range(depth):
         region = mixed(region * np.uint64(0x9E3779B97F4A7C15) + levels[:, level])
-    # Beyond its own levels a tree's order goes on with those of the next tree.
-    onward = np.concatenate([levels[:, depth:], np.roll(levels, -1, axis=0)], axis=1)
-    return region.view(np.int64), ((onward[:, 0] << np.uint64(31)) | (onward[:, 1] >> np.uint64(1))).view(np.int64)
+    return region.view(np.int64)
 
 
 def _bytes(column: pa.ChunkedArray | pa.Array) -> Iterator[bytes | None]:
@@ -81,56 +81,129 @@ def _with_signatures(docs: DataFrame, size: int, depth: int) -> DataFrame:
             out = []
             for text in _bytes(batch["text"]):
                 members = shingles(text, size)
-                regions, order = _tree_keys(members, depth) if len(members) else ([], [])
+                regions = _regions(members, depth) if len(members) else []
                 digest = np.bitwise_xor.reduce(mixed(members)) if len(members) else np.uint64(0)
-                out.append((len(members), int(digest.view(np.int64)), int(members.sum(dtype=np.uint64).view(np.int64)), regions, order))
-            count, set1, set2, regions, order = zip(*out, strict=True) if out else ((),) * 5
-            longs = pa.list_(pa.int64())
+                out.append((len(members), int(digest.view(np.int64)), int(members.sum(dtype=np.uint64).view(np.int64)), regions))
+            count, set1, set2, regions = zip(*out, strict=True) if out else ((),) * 4
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(count, pa.int64()), pa.array(set1, pa.int64()), pa.array(set2, pa.int64()),
-                 pa.array(regions, longs), pa.array(order, longs)],
-                names=["doc_id", "n_shingles", "set1", "set2", "regions", "places"])
+                 pa.array(regions, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "set1", "set2", "regions"])
     return docs.select("doc_id", "text").mapInArrow(
-        read, "doc_id long, n_shingles long, set1 long, set2 long, regions array<long>, places array<long>")
+        read, "doc_id long, n_shingles long, set1 long, set2 long, regions array<long>")
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs (``a`` < ``b``) of documents that the forest puts next to each other.
+def _pairs_within(rows: DataFrame, key: str) -> DataFrame:
+    """Pairs (``a`` < ``b``) of documents with the same ``key``."""
+    return rows.select(key, F.col("doc_id").alias("a")).join(
+        rows.select(key, F.col("doc_id").alias("b")), key).where("a < b").select("a", "b")
 
-    ``signed`` has one row per distinct shingle set: ``doc_id``, ``regions`` and
-    ``places``.
-    """
-    rows = signed.select("doc_id", F.explode(F.arrays_zip("regions", "places")).alias("t")).select(
-        F.col("t.regions").alias("region"), F.col("t.places").alias("place"), "doc_id")
-    shared = saved(rows.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("region"))).where("size > 1"),
-                   "forest-regions")
-    small = shared.where(F.col("size") <= SMALL_REGION).select("region", "doc_id")
-    pairs = small.select("region", F.col("doc_id").alias("a")).join(
-        small.select("region", F.col("doc_id").alias("b")), "region").where("a < b").select("a", "b")
-    # A text that many others vary shares their regions in most trees, which makes it central.
-    weight = shared.groupBy("doc_id").agg(F.sum("size").alias("weight"))
-    large = shared.where(F.col("size") > SMALL_REGION)
-    weighed = large.join(weight, "doc_id")
-    heaviest = Window.partitionBy("region").orderBy(F.desc("weight"), "doc_id")
-    centre = weighed.withColumn("rank", F.row_number().over(heaviest)).where(F.col("rank") <= CENTRES) \
-                    .select("region", F.col("doc_id").alias("b"))
-    order = Window.partitionBy("region").orderBy("place", "doc_id")
-    beside = large.select(F.col("doc_id").alias("a"), F.array(
-        *[F.lead("doc_id", n).over(order) for n in range(1, NEIGHBOURS + 1)]).alias("next")) \
-        .select("a", F.explode("next").alias("b"))
-    around = large.join(centre, "region").select(F.col("doc_id").alias("a"), "b").unionByName(beside)
-    return pairs.unionByName(around.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))) \
-                .distinct()
-
-
-def confirmed_links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose whole shingle sets have at least ``percent`` of their union in common."""
+
+def shingle_sets(docs: DataFrame, named: DataFrame, size: int) -> DataFrame:
+    """``doc_id`` and ``members``, the sorted shingle hashes, of the documents in ``named``."""
     def sets(batches):
         for batch in batches:
             members = [shingles(text, size).view(np.int64) for text in _bytes(batch["text"])]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(members, pa.list_(pa.int64()))],
                                              names=["doc_id", "members"])
 
+    # The ids are distinct. A semi join would be moved in front of the bitmap and shuffle every text.
+    return saved(possibly_named(docs.select("doc_id", "text"), named).join(named, "doc_id")
+                 .mapInArrow(sets, "doc_id long, members array<long>"), "shingle-sets")
+
+
+def _counter(members: np.ndarray) -> np.ndarray:
+    return (members.view(np.uint64) % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all documents fall on each counter."""
+    def count(batches):
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            total += np.bincount(_counter(batch["members"].flatten().to_numpy()), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["counter", "n"])
+
+    found = sets.select("members").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``doc_id`` and ``shingle``: so many of the rarest that any two linked documents share one.
+
+    Linked documents have at least ``percent`` of each one's shingles in common.
+    With all shingles in one order, the first common one can't come later in
+    either document than those it may lack. The order is by count, then by hash;
+    counters that several shingles share make it less sharp, not less complete.
+    """
+    shared = sets.sparkSession.sparkContext.broadcast(_shingle_counts(sets))
+
+    def read(batches):
+        for batch in batches:
+            rarest = []
+            for members in batch["members"]:
+                members = members.values.to_numpy()
+                order = np.argsort(shared.value[_counter(members)], kind="stable")
+                rarest.append(members[order[:len(members) - -(-percent * len(members) // 100) + 1]])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(rarest, pa.list_(pa.int64()))], names=["doc_id", "rarest"])
+
+    return sets.mapInArrow(read, "doc_id long, rarest array<long>").select("doc_id", F.explode("rarest").alias("shingle"))
+
+
+def _spanning_links(ids: np.ndarray, members: pa.ListArray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of all links among these documents, as few as connect the same ones."""
+    lengths = members.value_lengths().to_numpy().astype(np.int64)
+    _, place, seen = np.unique(members.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    row, repeated = np.repeat(np.arange(len(ids)), lengths), seen[place] > 1
+    row, place = row[repeated], (np.cumsum(seen > 1) - 1)[place[repeated]]
+    order = np.argsort(place, kind="stable")
+    row, place = row[order], place[order]
+    common = np.zeros((len(ids), len(ids)), np.float32)
+    for start in range(0, int((seen > 1).sum()), 1024):
+        part = slice(*np.searchsorted(place, [start, start + 1024]))
+        has = np.zeros((len(ids), 1024), np.float32)
+        has[row[part], place[part] - start] = 1
+        common += has @ has.T
+    a, b, unseen = [], [], np.ones(len(ids), bool)
+    for first in range(len(ids)):
+        reached = [first] if unseen[first] else []
+        unseen[first] = False
+        while reached:
+            at = reached.pop()
+            both = common[at].astype(np.int64)
+            linked = np.flatnonzero(unseen & (100 * both >= percent * (lengths[at] + lengths - both)))
+            unseen[linked] = False
+            reached.extend(linked)
+            a.append(np.full(len(linked), ids[at]))
+            b.append(ids[linked])
+    return np.concatenate(a), np.concatenate(b)
+
+
+def links_within(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect what all links within each group (``doc_id``, ``component``) connect.
+
+    Every two documents of a group meet in a task that holds two blocks of it.
+    """
+    members = saved(groups.join(sets, "doc_id"), "block-sets")
+    blocks = members.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("members")).alias("total")).select(
+        "component", "n", F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("total") / BLOCK_SHINGLES)).alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    dealt = joined_with_counted(members, blocks, "component").withColumn("own", own) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where("own <> other or blocks = 1") \
+        .select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "doc_id", "members")
+
+    def compare(table: pa.Table) -> pa.Table:
+        a, b = _spanning_links(table["doc_id"].to_numpy(), table["members"].combine_chunks(), percent)
+        return pa.table({"a": a, "b": b})
+
+    return dealt.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
+
+
+def confirmed_links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole shingle sets have at least ``percent`` of their union in common."""
     def compare(batches):
         for batch in batches:
             keep = []
@@ -140,15 +213,34 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, size: int, percent: int)
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # The ids are distinct. A semi join would be moved in front of the bitmap and shuffle every text.
-    members = saved(possibly_named(docs.select("doc_id", "text"), named).join(named, "doc_id")
-                    .mapInArrow(sets, "doc_id long, members array<long>"), "shingle-sets")
-    both = pairs.join(members.select(F.col("doc_id").alias("a"), F.col("members").alias("x")), "a") \
-                .join(members.select(F.col("doc_id").alias("b"), F.col("members").alias("y")), "b")
+    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("members").alias("x")), "a") \
+                .join(sets.select(F.col("doc_id").alias("b"), F.col("members").alias("y")), "b")
     return both.mapInArrow(compare, "a long, b long")
 
 
+def find_links(docs: DataFrame, signed: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect all documents which links connect.
+
+    ``signed`` has one row per distinct shingle set: ``doc_id`` and ``regions``.
+    """
+    rows = signed.select("doc_id", F.explode("regions").alias("region"))
+    shared = saved(rows.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("region"))).where("size > 1"),
+                   "forest-regions")
+    sets = shingle_sets(docs, shared.select("doc_id").distinct(), size)
+    pairs = _pairs_within(shared.where(F.col("size") <= SMALL_REGION), "region")
+    crowded = shared.where(F.col("size") > SMALL_REGION).select("doc_id").distinct()
+    if crowded.isEmpty():
+        return confirmed_links(sets, saved(pairs.distinct(), "candidate-pairs"), percent)
+
+    rarest = saved(rarest_shingles(sets.join(crowded, "doc_id"), percent), "rarest-shingles")
+    holders = rarest.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_id")).where("n > 1")
+    met = saved(joined_with_counted(rarest, holders.withColumn("size", F.col("n")), "shingle"), "shared-shingles")
+    pairs = pairs.unionByName(_pairs_within(met.where(F.col("size") <= SMALL_REGION), "shingle"))
+    links = confirmed_links(sets, saved(pairs.distinct(), "candidate-pairs"), percent)
+    alike = connected_components(met.where(F.col("size") > SMALL_REGION).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
+    return links.unionByName(links_within(alike.withColumnRenamed("node", "doc_id"), sets, percent))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group of every document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -165,8 +257,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     same = ["n_shingles", "set1", "set2"]
     texts = named.groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     first = named.join(texts, same).where("doc_id = first_id")
-    pairs = saved(candidate_pairs(first), "candidate-pairs")
-    links = confirmed_links(docs, pairs, size, percent)
+    links = find_links(docs, first, size, percent)
     copies = named.join(texts, same).where("doc_id <> first_id").select(F.col("doc_id").alias("b"), F.col("first_id").alias("a"))
     groups = connected_components(links.unionByName(copies.select("a", "b")))
     return (signed.select("doc_id", "n_shingles")
