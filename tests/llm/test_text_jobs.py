@@ -233,6 +233,16 @@ def test_vector_search_finds_what_brute_force_finds(spark):
     assert np.mean(right) / 5 >= 0.9 and not {3050, 3100, 3150} & set(found)
 
 
+def test_a_vector_of_another_length_does_not_displace_the_others(spark):
+    points = np.random.default_rng(2).normal(size=(40, 8)).tolist()
+    ids = spark.range(40).orderBy(F.xxhash64("id")).toPandas()["id"].tolist()
+    rows = [(i, [1.0, 2.0] if i in ids[:2] else points[i]) for i in ids]
+    got = vector_search.search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True)).collect()
+    near = {i: {r.vec_id for r in got if r.query_id == i} for i in ids}
+    assert near[ids[0]] == {ids[1]} and near[ids[1]] == {ids[0]}
+    assert all(len(near[i]) == 5 and not near[i] & set(ids[:2]) for i in ids[2:])
+
+
 def test_derived_records_link_back_and_form_a_warc(spark, tmp_path):
     page = "<html><head><title>t</title></head><body><script>x='</p>'</script><p>Caf&eacute; &amp; tea<p>two</body></html>"
     rows = [("<urn:a>", "http://a/", "2026-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nServer: s\r\n", page), (None, None, None, None, None)]

@@ -15,7 +15,6 @@ import heapq
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -174,13 +173,31 @@ def _answers(vectors: DataFrame, forest: Forest, queries: pa.Table, nearest: int
     return vectors.mapInArrow(read, "query_id long, vec_id long, score double")
 
 
+def _search_equally_long(good: DataFrame, is_query, width: int, nearest: int) -> DataFrame:
+    """What each task finds for the queries of this length among the vectors of this length."""
+    good = good.where(F.size("vector") == width)
+    sample = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("vector").toArrow()
+    points = _points(sample["vector"].combine_chunks())
+    forest = Forest(np.unique(points, axis=0), TREES, LEAF_ROWS, np.random.default_rng(5))
+
+    good = good.select("vec_id", "vector", row_keys("vector")[0])
+    queries = saved(good.where(is_query).distinct(), "vector-queries")
+    blocks = -(-queries.count() // QUERY_BLOCK)
+    found = good.sparkSession.createDataFrame([], "query_id long, vec_id long, score double")
+    for block in range(blocks):
+        asked = queries.where(F.pmod(F.xxhash64("vec_id", "_key1"), F.lit(blocks)) == block).toArrow()
+        if asked.num_rows:
+            found = found.unionByName(_answers(good, forest, asked, nearest))
+    return found
+
+
 def search(vectors: DataFrame, is_query, nearest: int = NEAREST) -> DataFrame:
     """The ``nearest`` other vectors of each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` is a condition on
     them. The score is the cosine in double precision, ties go to the smaller
-    vec_id. Rows without an id, and vectors that are null, empty, zero, hold null
-    or non-finite numbers or have another length than the first of the sample
+    vec_id. Vectors are compared with those of their own length. Rows without an
+    id, and vectors that are null, empty, zero or hold null or non-finite numbers
     take no part. Repeated rows count once. Other columns are ignored.
     """
     v, infinite = F.col("vector"), float("inf")
@@ -188,21 +205,9 @@ def search(vectors: DataFrame, is_query, nearest: int = NEAREST) -> DataFrame:
     good = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector")).where(
         F.col("vec_id").isNotNull() & (F.array_max(v) < infinite) & (F.array_min(v) > -infinite)
         & ((F.array_max(v) != 0) | (F.array_min(v) != 0)) & F.array_contains(v, float("nan")).isNotNull())
-    sample = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("vector", F.size("vector").alias("n")).toArrow()
-    if not sample.num_rows:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    width = sample["n"][0].as_py()
-    points = _points(sample.filter(pc.equal(sample["n"], width))["vector"].combine_chunks())
-    forest = Forest(np.unique(points, axis=0), TREES, LEAF_ROWS, np.random.default_rng(5))
-
-    good = good.where(F.size("vector") == width).select("vec_id", "vector", row_keys("vector")[0])
-    queries = saved(good.where(is_query).distinct(), "vector-queries")
-    blocks = -(-queries.count() // QUERY_BLOCK)
     found = vectors.sparkSession.createDataFrame([], "query_id long, vec_id long, score double")
-    for block in range(blocks):
-        asked = queries.where(F.pmod(F.xxhash64("vec_id", "_key1"), F.lit(blocks)) == block).toArrow()
-        if asked.num_rows:
-            found = found.unionByName(_answers(good, forest, asked, nearest))
+    for row in good.where(is_query).select(F.size("vector").alias("width")).distinct().orderBy("width").collect():
+        found = found.unionByName(_search_equally_long(good, is_query, row.width, nearest))
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.distinct().withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= nearest)
             .select("query_id", "rank", "vec_id", "score"))
