@@ -192,6 +192,21 @@ def test_urls_follow_rules_then_the_model(spark):
     assert got[urls[6]][3] == "block" and got[urls[7]][3] == "allow"
 
 
+def test_unseen_sites_are_told_apart(spark):
+    # Made-up sites; none of their names is among the labelled addresses.
+    bad = ["vegas-casino", "casino-palace", "poker-stars-bonus", "pills-discount", "viagra-shop", "quick-loans", "payday-cash",
+           "xxx-videos", "adult-chat", "lottery-prize", "jackpot-city", "seo-links"]
+    good = ["aquarium", "city-hall", "gallery", "chess-club", "physics", "cooking", "botany", "cinema", "newspaper", "cycling",
+            "architecture", "village-school"]
+    trained = {part for url in url_filter.BLOCKED_URLS + url_filter.ALLOWED_URLS for part in url.split("/")[2].split(".")}
+    assert not trained & {*bad, *good}
+    urls = [(f"http://{name}.test/en/{k}", name in bad) for k, name in enumerate(bad + good)]
+    judged = url_filter.judge_urls(spark.createDataFrame(urls, "url string, bad boolean"),
+                                   url_filter.train(url_filter.labelled_urls(spark)), rules=()).collect()
+    wrong = [r.host for r in judged if (r.verdict == "block") != r.bad]
+    assert len(wrong) <= len(urls) // 10, wrong
+
+
 def brute_segmentations(vocabulary, word):
     if not word:
         return [(0.0, [])]

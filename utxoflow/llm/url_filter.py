@@ -32,11 +32,11 @@ RULES = (
 # Labelled addresses to train from: hosts and paths of link farms, gambling,
 # pill and loan adverts against those of ordinary sites.
 BLOCKED_URLS = (
-    "http://casino-win.example/en/1", "http://www.casino-bonus.example/play", "https://blog.casino-win.example/de/20",
+    "http://grand-casino.example/en/1", "http://www.casino-bonus.example/play", "https://blog.casino-royal.example/de/20",
     "http://best-casino.example/slots/free", "https://m.online-casino.example/es/77", "http://poker-win.example/bonus",
-    "http://spam-farm.example/en/12", "https://www.spam-farm.example/links/9", "http://blog.spam-links.example/fr/3",
+    "http://spam-pages.example/en/12", "https://www.spam-pages.example/links/9", "http://blog.spam-links.example/fr/3",
     "http://link-farm.example/de/8?page=2", "https://m.link-farm.example/out/4", "http://seo-spam.example/buy-links",
-    "http://cheap-pills.example/order", "https://www.pills-online.example/viagra", "http://buy-pills.example/es/5",
+    "http://diet-pills.example/order", "https://www.pills-online.example/viagra", "http://buy-pills.example/es/5",
     "http://fast-loans.example/apply-now", "https://payday-loans.example/cash", "http://www.free-cash-win.example/prize",
     "http://xxx-cams.example/live", "https://www.hot-xxx.example/free", "http://adult-cams.example/en/6",
     "http://lottery-win.example/claim", "https://bet-win.example/odds/1", "http://www.slots-jackpot.example/spin",
@@ -48,8 +48,8 @@ ALLOWED_URLS = (
     "http://hospital.example/en/departments", "https://www.farmers-market.example/opening", "http://science.example/de/8?page=2",
     "https://m.football.example/results/9", "http://history.example/articles/5", "https://www.theatre.example/tickets",
     "http://school.example/es/timetable", "https://radio.example/live", "http://www.bookshop.example/order",
-    "http://thether.example/en/42", "https://www.onthan.example/fr/17", "http://m.eration.example/es/31",
-    "https://blog.theston.example/de/9", "http://www.reading.example/en/6", "https://planets.example/orbit",
+    "http://bakery.example/en/42", "https://www.orchestra.example/fr/17", "http://m.railway.example/es/31",
+    "https://blog.astronomy.example/de/9", "http://www.reading.example/en/6", "https://planets.example/orbit",
 )
 
 
