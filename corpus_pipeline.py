@@ -27,10 +27,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group; a repeated doc_id stays once."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null")).select(*COLUMNS)
+    """The document with the smallest doc_id of each near-duplicate group; a repeated row stays once.
+
+    Rows are told apart by id and text, so different texts under one doc_id are
+    judged each on its own, and so are texts without an id.
+    """
+    rows = docs.select("*", *row_keys("doc_id", "text"))
+    groups = saved(near_duplicates(rows.select(F.col("_key1").alias("doc_id"), "text"))
+                   .select(F.col("doc_id").alias("_key1"), F.col("component_id").alias("group")).distinct(), "row-groups")
+    first = rows.select("doc_id", "_key1").join(groups, "_key1").groupBy("group").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key1"))["_key1"].alias("_key1"))
+    return rows.join(first.select("_key1"), "_key1", "left_semi").dropDuplicates(KEYS).select(*COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from utxoflow.llm import (decontamination, near_duplicates, personal_data, repeated_passages, sharding,
                           subwords, toxicity, url_filter, vector_search, warc_derivatives)
 
@@ -115,6 +116,14 @@ def test_large_families_without_a_central_text_match_all_pairs(spark, monkeypatc
     assert got == expected
 
 
+def test_texts_that_share_an_id_are_judged_each_on_its_own(spark):
+    one, two, three, four = (" ".join(words(20 + k, 60)) for k in range(4))
+    rows = [(1, one), (2, one), (2, two), (3, three), (3, four), (3, four), (None, one), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "x", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(1, one), (2, two), (3, three), (3, four), (None, None)], key=str)
+
+
 def test_contamination_matches_every_window(spark):
     item, short = words(3, 25), words(4, 4)
     bench = [(1, " ".join(item)), (2, " ".join(short)), (3, None), (4, "")]
