@@ -204,7 +204,7 @@ def test_urls_follow_rules_then_the_model(spark):
 def test_unseen_sites_are_told_apart(spark):
     # Made-up sites; none of their names is among the labelled addresses.
     bad = ["vegas-casino", "casino-palace", "poker-stars-bonus", "pills-discount", "viagra-shop", "quick-loans", "payday-cash",
-           "xxx-videos", "adult-chat", "lottery-prize", "jackpot-city", "seo-links"]
+           "xxx-videos", "adult-chat", "lottery-prize", "jackpot-city", "seo-links", "casino-win", "cheap-pills", "spam-farm"]
     good = ["aquarium", "city-hall", "gallery", "chess-club", "physics", "cooking", "botany", "cinema", "newspaper", "cycling",
             "architecture", "village-school"]
     trained = {part for url in url_filter.BLOCKED_URLS + url_filter.ALLOWED_URLS for part in url.split("/")[2].split(".")}
