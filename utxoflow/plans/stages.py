@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from utxoflow import schemas as S
@@ -139,6 +139,12 @@ def ingest_history(store: ChainStore, block_docs: DataFrame, replies: DataFrame
     if chunk_size is not None or limit is not None:
         block_rows = block_rows.join(_untried(store, block_docs, replies), SCOPE + ["height"], "left_semi")
     pending = store.stage(H.history_pending_heights(block_rows, chunk_size=chunk_size, n=limit), "history-heights")
+    return write_history(store, pending, block_docs, replies, on_error)
+
+
+def write_history(store: ChainStore, pending: DataFrame, block_docs: DataFrame, replies: DataFrame | None = None,
+                  on_error: str = "quarantine") -> StageResult:
+    """``ingest_history`` for the given heights, whatever their status."""
     if pending.isEmpty():
         return StageResult(N.block_headers(store.spark.createDataFrame([], S.RAW_BLOCK_SCHEMA)),
                            _empty_rejects(store), 0)
@@ -175,21 +181,44 @@ def backfill_inputs(store: ChainStore, block_docs: DataFrame, replies: DataFrame
     ``on_error='fail'`` one such block stops the run before anything is written.
     """
     waiting = H.backfill_pending_heights(store.read("block_rows"))
+    if on_error != "fail":
+        waiting = without_stuck(store, waiting, block_docs, replies)
     if limit is not None:
-        # A block whose inputs did not resolve is tried again once outputs were stored after that.
-        newest = store.read("output_rows").agg(F.max("write_seq").alias("newest"))
-        stuck = store.read("quarantine").where(F.col("stage") == "backfill").join(
-            F.broadcast(newest), F.col("write_seq") > F.coalesce("newest", F.lit(0))).select(*SCOPE, "height")
-        waiting = (waiting.join(_untried(store, block_docs, replies), SCOPE + ["height"], "left_semi")
-                   .join(stuck, SCOPE + ["height"], "left_anti"))
+        waiting = waiting.join(_untried(store, block_docs, replies), SCOPE + ["height"], "left_semi")
         waiting = H.ascending_seq(waiting).where(F.col("seq") <= int(limit)).drop("seq")
-    eligible = store.stage(waiting, "backfill-heights")
+    return write_inputs(store, store.stage(waiting, "backfill-heights"), block_docs, replies, on_error)
+
+
+def without_stuck(store: ChainStore, heights: DataFrame, block_docs: DataFrame, replies: DataFrame | None = None) -> DataFrame:
+    """``heights`` without blocks that failed and have got nothing they lack since.
+
+    A block is tried again when an output it spends was stored after the last try,
+    or when its document is another one.
+    """
+    lacks = store.read("missing_outputs").join(heights.select(*S.BLOCK_KEY), S.BLOCK_KEY, "left_semi")
+    last = F.max("write_seq").over(Window.partitionBy(*S.BLOCK_KEY))
+    lacks = store.stage(lacks.withColumn("last", last).where("write_seq = last").drop("last"), "missing-outputs")
+    if lacks.isEmpty():
+        return heights
+    stored = store.outputs_of(lacks).select(*SCOPE, "txid", "output_index", F.col("write_seq").alias("stored_seq"))
+    freed = lacks.join(stored, [*SCOPE, "txid", "output_index"]).where("stored_seq > write_seq").select(*S.BLOCK_KEY)
+    stuck = lacks.join(freed, S.BLOCK_KEY, "left_anti").select(*S.BLOCK_KEY, "hash").distinct()
+    heads = raw.all_documents(block_docs, replies).where(height_bounds_filter(stuck)).select(*S.BLOCK_KEY, "received_at", "hash")
+    current = raw.latest_documents(heads.join(stuck.select(*S.BLOCK_KEY), S.BLOCK_KEY, "left_semi"))
+    unchanged = current.join(stuck, _same(current, stuck, [*S.BLOCK_KEY, "hash"]), "left_semi")
+    return heights.join(unchanged.select(*S.BLOCK_KEY), S.BLOCK_KEY, "left_anti")
+
+
+def write_inputs(store: ChainStore, eligible: DataFrame, block_docs: DataFrame, replies: DataFrame | None = None,
+                 on_error: str = "quarantine") -> StageResult:
+    """``backfill_inputs`` for the given heights, whose earlier outputs must all be stored."""
     if eligible.isEmpty():
         return StageResult(N.block_headers(store.spark.createDataFrame([], S.RAW_BLOCK_SCHEMA)),
                            _empty_rejects(store), 0)
     docs = store.stage(_documents_for(eligible, block_docs, replies), "backfill-docs")
     valid, invalid = N.split_valid(docs)
-    resolved = store.stage(R.resolve_all(valid, store.read("output_rows")), "backfill-inputs")
+    spent = R.requested_txids(N.flatten_inputs(valid))
+    resolved = store.stage(R.resolve_all(valid, store.outputs_of(spent)), "backfill-inputs")
     failed = (resolved.where(F.col("reason").isNotNull())
               .groupBy(*SCOPE, F.col("block_height").alias("height"), "reason")
               .agg(F.count(F.lit(1)).cast("long").alias("unresolved")))
@@ -199,6 +228,11 @@ def backfill_inputs(store: ChainStore, block_docs: DataFrame, replies: DataFrame
                             .select(*SCOPE, "height", "hash", F.lit("backfill").alias("stage"),
                                     "reason", "unresolved")))
     rejects = store.stage(rejects, "backfill-rejects")
+    lacks = (resolved.where(F.col("reason").isNotNull())
+             .select(*SCOPE, F.col("block_height").alias("height"), F.col("prev_txid").alias("txid"), F.col("prev_vout").alias("output_index"))
+             .distinct().join(valid.select(*S.BLOCK_KEY, "hash"), S.BLOCK_KEY))
+    if not rejects.isEmpty() and on_error != "fail":
+        store.append(lacks, "missing_outputs")
     _handle_rejects(store, rejects, on_error)
     bad = failed.select(*SCOPE, F.col("height").alias("block_height")).distinct()
     good_inputs = resolved.join(bad, SCOPE + ["block_height"], "left_anti")

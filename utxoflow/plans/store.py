@@ -8,6 +8,9 @@ are read alongside the store's own appends and never modified.
 A small manifest names the folders that make up each table. Compaction
 writes a new folder and then writes a new manifest version, so readers
 switch only after the new copy is complete. One writer per store is assumed.
+
+The output lookup lies in slices by transaction id, so that a few spends are
+resolved from a few folders and not from all outputs ever stored.
 """
 
 from __future__ import annotations
@@ -17,19 +20,20 @@ import time
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from utxoflow import schemas as S
+from utxoflow.operators.versions import latest_rows
 
 # Stored tables: schema, key, columns to sort files by, columns with a bloom filter.
 TABLES: dict[str, tuple[T.StructType, list[str], list[str], list[str]]] = {
     "block_rows": (S.BLOCK_SCHEMA, S.BLOCK_KEY, ["height"], []),
     "transaction_rows": (S.TRANSACTION_SCHEMA, S.TRANSACTION_KEY, ["block_height", "txid"], ["txid"]),
     "output_rows": (S.OUTPUT_SCHEMA, S.OUTPUT_KEY, ["block_height", "txid", "output_index"], ["txid"]),
-    "lookup_rows": (S.LOOKUP_SCHEMA, S.LOOKUP_KEY, ["txid", "output_index"], ["txid"]),
+    "lookup_rows": (S.LOOKUP_SCHEMA, S.LOOKUP_KEY, ["txid", "output_index"], []),
     "input_rows": (S.INPUT_SCHEMA, S.INPUT_KEY, ["block_height", "txid", "input_index"], []),
     "quarantine": (T.StructType([
         T.StructField("coin", T.StringType()), T.StructField("network", T.StringType()),
@@ -37,16 +41,34 @@ TABLES: dict[str, tuple[T.StructType, list[str], list[str], list[str]]] = {
         T.StructField("stage", T.StringType()), T.StructField("reason", T.StringType()),
         T.StructField("unresolved", T.LongType()),
         *S.VERSION_FIELDS]), S.BLOCK_KEY + ["stage", "reason"], ["height"], []),
+    # Outputs that a block spends and that were not stored when it was last tried.
+    "missing_outputs": (T.StructType([
+        T.StructField("coin", T.StringType()), T.StructField("network", T.StringType()),
+        T.StructField("height", T.LongType()), T.StructField("hash", T.StringType()),
+        T.StructField("txid", T.StringType()), T.StructField("output_index", T.LongType()),
+        *S.VERSION_FIELDS]), S.BLOCK_KEY + ["txid", "output_index"], ["txid"], []),
 }
 
 # Files lie in a folder per chain scope. Its name is an encoded copy of the two
 # labels, which stay in the files: a folder name can't tell an empty label from null.
 SCOPE_FOLDER = "scope_folder"
+# Below it, the lookup has a folder per slice of the transaction ids.
+SLICE_FOLDER = "txid_slice"
+LOOKUP = "lookup_rows"
+LOOKUP_SLICES = 16
+
+
+def _scope_folder() -> Column:
+    return F.concat_ws("-", *[F.coalesce(F.concat(F.lit("x"), F.hex(c)), F.lit("null")) for c in S.SCOPE])
 
 
 def _by_scope(df: DataFrame) -> DataFrame:
-    labels = [F.coalesce(F.concat(F.lit("x"), F.hex(c)), F.lit("null")) for c in S.SCOPE]
-    return df.withColumn(SCOPE_FOLDER, F.concat_ws("-", *labels))
+    return df.withColumn(SCOPE_FOLDER, _scope_folder())
+
+
+def _txid_slice(slices: int) -> Column:
+    """By hash, as some chains' and tests' ids don't begin with even digits."""
+    return F.pmod(F.xxhash64("txid"), F.lit(slices)).cast("int")
 
 
 _MANIFEST_SCHEMA = T.StructType([T.StructField("version", T.LongType()),
@@ -68,28 +90,36 @@ class ChainStore:
 
     ``seeds`` maps table names to read-only locations that already hold rows
     of that table (for example ``{"block_rows": [".../block_rows.parquet"]}``).
+    ``lookup_slices`` holds for a new store: with more outputs, more slices keep
+    small lookups small, at the price of more files a write.
     """
 
     def __init__(self, spark: SparkSession, root: str,
-                 seeds: Mapping[str, Sequence[str]] | None = None):
+                 seeds: Mapping[str, Sequence[str]] | None = None, lookup_slices: int = LOOKUP_SLICES):
         self.spark = spark
         self.root = root.rstrip("/")
         self._seeds = {k: list(v) for k, v in (seeds or {}).items()}
         self._last_seq = 0
         self._above_stored: set[str] = set()
         self._manifest: dict | None = None
+        self._unpublished: dict | None = None
+        self._lookup_slices = lookup_slices
 
     # Layout ---------------------------------------------------------------------
 
     def _default_layout(self) -> dict:
-        return {name: {"paths": self._seeds.get(name, []),
-                       "append": f"{self.root}/tables/{name}"} for name in TABLES}
+        tables = {name: {"paths": self._seeds.get(name, []),
+                         "append": f"{self.root}/tables/{name}"} for name in TABLES}
+        # ``covers``: locations of stored outputs that the lookup has as well.
+        tables[LOOKUP] |= {"slices": self._lookup_slices, "covers": []}
+        return tables
 
     def layout(self) -> dict:
         if self._manifest is None:
             versions = read_parquet_or_empty(self.spark, _MANIFEST_SCHEMA, f"{self.root}/_manifest")
             newest = versions.orderBy(F.col("version").desc()).first()
             self._manifest = json.loads(newest["tables"]) if newest else self._default_layout()
+            self._unpublished = None if newest else self._manifest
         return self._manifest
 
     def _publish(self, layout: dict) -> None:
@@ -131,6 +161,36 @@ class ChainStore:
             out = out.unionByName(f.select(*schema.names))
         return out
 
+    def outputs_of(self, txids: DataFrame) -> DataFrame:
+        """Stored outputs of the given transactions, and others: every version, from the
+        slices of the lookup that can hold them. At most one number per slice reaches the driver.
+
+        Outputs that only lie in the output table, such as those of seeds, are all read;
+        ``index_outputs`` brings them into the lookup.
+        """
+        entry = self.layout()[LOOKUP]
+        places = [r.place for r in txids.select(F.concat_ws("/", _scope_folder(), _txid_slice(entry["slices"]).cast("string"))
+                                                .alias("place")).distinct().collect()]
+        schema = TABLES[LOOKUP][0]
+        folders = T.StructType([*schema.fields, T.StructField(SCOPE_FOLDER, T.StringType()), T.StructField(SLICE_FOLDER, T.IntegerType())])
+        scopes = sorted({p.split("/")[0] for p in places})
+        wanted = F.lit(False)
+        for scope in scopes:
+            slices = sorted(int(p.split("/")[1]) for p in places if p.split("/")[0] == scope)
+            wanted = wanted | ((F.col(SCOPE_FOLDER) == scope) & F.col(SLICE_FOLDER).isin(slices))
+        columns = [*schema.names, F.lit(None).cast("long").alias("block_height")]
+        found = self.spark.createDataFrame([], schema).select(*columns)
+        for path in [*entry["paths"], entry["append"]]:
+            found = found.unionByName(read_parquet_or_empty(self.spark, folders, path).where(wanted).select(*columns))
+        for path in self._unindexed():
+            rows = read_parquet_or_empty(self.spark, TABLES["output_rows"][0], path)
+            found = found.unionByName(rows.select(*schema.names, "block_height"))
+        return found
+
+    def _unindexed(self) -> list[str]:
+        layout = self.layout()
+        return [p for p in layout["output_rows"]["paths"] if p not in layout[LOOKUP]["covers"]]
+
     def read_write(self, table: str, seq: int) -> DataFrame:
         """The rows one write appended (a pushed-down filter on ``write_seq``)."""
         return self.read(table).where(F.col("write_seq") == seq)
@@ -162,8 +222,9 @@ class ChainStore:
             *[F.col(c).cast(schema[c].dataType).alias(c) for c in data_cols],
             F.timestamp_millis(F.lit(seq // 1000)).alias("updated_at"),
             F.lit(seq).cast("long").alias("write_seq"))
-        writer = (_by_scope(stamped).sortWithinPartitions(*S.SCOPE, *sort_cols).write.mode("append")
-                  .partitionBy(SCOPE_FOLDER).option("compression", "zstd"))
+        if table == LOOKUP and self._manifest is self._unpublished:
+            self._publish(self.layout())  # whoever opens the store later must count slices alike
+        writer = self._writer(table, stamped, sort_cols).mode("append")
         for c in bloom:
             # Of ten sizes up to a megabyte, each file gets the smallest filter that suits its values.
             writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true") \
@@ -172,14 +233,42 @@ class ChainStore:
         writer.parquet(self.layout()[table]["append"])
         return seq
 
+    def _writer(self, table: str, rows: DataFrame, sort_cols: list[str]) -> DataFrameWriter:
+        rows, folders = _by_scope(rows), [SCOPE_FOLDER]
+        if table == LOOKUP:
+            rows, folders = rows.withColumn(SLICE_FOLDER, _txid_slice(self.layout()[LOOKUP]["slices"])), [SCOPE_FOLDER, SLICE_FOLDER]
+            rows = rows.repartition(*folders)  # one file a slice and write
+        return rows.sortWithinPartitions(*folders, *S.SCOPE, *sort_cols).write.partitionBy(*folders).option("compression", "zstd")
+
+    def index_outputs(self) -> bool:
+        """Copy outputs that only lie in the output table into the lookup, with their versions.
+
+        Returns whether there were any.
+        """
+        paths = self._unindexed()
+        if not paths:
+            return False
+        schema, key, sort_cols, _bloom = TABLES[LOOKUP]
+        rows = self.spark.createDataFrame([], schema)
+        for path in paths:
+            rows = rows.unionByName(read_parquet_or_empty(self.spark, TABLES["output_rows"][0], path).select(*schema.names))
+        copy = f"{self.root}/tables/{LOOKUP}-{self.next_seq()}"
+        self._writer(LOOKUP, latest_rows(rows, key), sort_cols).parquet(copy)
+        layout = json.loads(json.dumps(self.layout()))
+        layout[LOOKUP]["paths"].append(copy)
+        layout[LOOKUP]["covers"] += paths
+        self._publish(layout)
+        return True
+
     def replace(self, table: str, df: DataFrame) -> str:
         """Write ``df`` (rows that keep their versions) as the table's new single
         location, then switch readers to it."""
         schema, _key, sort_cols, _bloom = TABLES[table]
         path = f"{self.root}/compacted/{table}-{self.next_seq()}"
-        (_by_scope(df.select(*schema.names)).sortWithinPartitions(*S.SCOPE, *sort_cols)
-         .write.partitionBy(SCOPE_FOLDER).option("compression", "zstd").parquet(path))
+        self._writer(table, df.select(*schema.names), sort_cols).parquet(path)
         layout = json.loads(json.dumps(self.layout()))
-        layout[table] = {"paths": [path], "append": f"{self.root}/tables/{table}-{self.next_seq()}"}
+        if table == "output_rows" and not self._unindexed():
+            layout[LOOKUP]["covers"].append(path)
+        layout[table] |= {"paths": [path], "append": f"{self.root}/tables/{table}-{self.next_seq()}"}
         self._publish(layout)
         return path
