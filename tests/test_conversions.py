@@ -14,6 +14,13 @@ def test_amounts_round_half_away_from_zero(spark):
     assert got == [100000000, 1, 29000000, 150000000, 0, 2099999997690000, None, None, None, 0]
 
 
+def test_odd_amounts_above_half_the_exact_range(spark):
+    amounts = [2 ** 52 + 1, 2 ** 52 + 12345, 2 ** 53 - 1]
+    coins = [n / 100_000_000 for n in amounts]
+    got = [r[0] for r in spark.createDataFrame([(c,) for c in coins], "v double").select(to_satoshis("v")).collect()]
+    assert got == [int(c * 100_000_000.0) for c in coins]
+
+
 def test_bits_parse_and_reject(spark):
     cases = ["1d00ffff", "1D00FFFF", "00001d00ffff", "zzzz", "1z", "", "1ffffffff",
              "1d00 ffff", "1d00ffff\n", None, "ffffffff"]

@@ -71,6 +71,7 @@ def test_made_up_replies(spark):
         json.dumps(good).replace('"', "'"),
         json.dumps({**good, "difficulty": float("nan")}),
         "", "null",
+        '{"height":1}],"docs":[{"height":5}', '{"height":1}]} {"docs":[{"height":5}', '{"height":1}]] [[{"height":5}',
     ]
     rows = [("BTC", "regtest", 3, dt.datetime(2024, 1, 1), b) for b in bodies]
     df = spark.createDataFrame(rows, "coin string, network string, height long, received_at timestamp, body string")
@@ -78,7 +79,7 @@ def test_made_up_replies(spark):
     assert got == [(True, None, 1), (False, "corrupt_document", None), (False, "corrupt_document", None),
                    (False, "corrupt_document", None), (False, "corrupt_document", None),
                    (False, "corrupt_document", None), (False, "corrupt_document", None), (True, None, 0), (True, None, 1),
-                   *[(False, "corrupt_document", None)] * 6]
+                   *[(False, "corrupt_document", None)] * 9]
 
 
 def test_replies_match_strict_decoder(spark):

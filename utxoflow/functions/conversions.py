@@ -33,11 +33,15 @@ def amount_is_valid(c: str | Column) -> Column:
 
 
 def to_satoshis(c: str | Column) -> Column:
-    """Coins to integer satoshis, rounded half away from zero (``floor(x + 0.5)``
-    for the non-negative amounts that pass :func:`amount_is_valid`)."""
+    """Coins to integer satoshis, rounded half away from zero.
+
+    The fraction is compared with a half on its own: above 2^52 the sum of an odd
+    amount and a half is no double and would round up.
+    """
     v = F.coalesce(col_(c), F.lit(0.0))
-    return F.when(amount_is_valid(v), F.floor(v * F.lit(float(SATOSHIS_PER_COIN)) + F.lit(0.5))) \
-        .cast("long")
+    satoshis = v * F.lit(float(SATOSHIS_PER_COIN))
+    whole = F.floor(satoshis)
+    return F.when(amount_is_valid(v), whole + (satoshis - whole >= 0.5).cast("long")).cast("long")
 
 
 def bits_are_valid(c: str | Column) -> Column:

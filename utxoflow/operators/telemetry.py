@@ -1,5 +1,6 @@
 """Ingest telemetry: operation counts, duration and batch-size histograms,
-sliding-window rates and interpolated p95 latency.
+sliding-window rates and interpolated p95 latency. Events are counted once, per
+pane of 30 seconds; a sliding window adds up its ten panes.
 
 The figures a metrics dashboard shows, computed exactly over an ``op_events``
 table or stream. Each one is a single aggregation (histograms keep one
@@ -20,9 +21,8 @@ DEFAULT_BOUNDS = [0.005, 0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1.0, 2.5, 5.0, 10.0]
 # Batch-size bucket upper bounds: powers of two from 1 to 2048.
 BATCH_BOUNDS = [float(2 ** i) for i in range(12)]
 INF = float("inf")
-WINDOW = "5 minutes"
-SLIDE = "30 seconds"
-WINDOW_SECONDS = 300.0
+PANE_SECONDS = 30
+WINDOW_SECONDS = 300
 QUANTILE = 0.95
 
 LABELS = ["component", "operation", "coin", "network", "status"]
@@ -95,21 +95,33 @@ def select_chain(events: DataFrame, coin: str = "BTC", network_pattern: str = ".
     return ev.where((F.col("coin") == coin) & full_match(F.col("network"), network_pattern))
 
 
-def _windowed(ev: DataFrame) -> Column:
-    return F.window("ts", WINDOW, SLIDE)
+def _pane() -> Column:
+    return F.window("ts", f"{PANE_SECONDS} seconds")
 
 
 def operation_rate_counts(ev: DataFrame) -> DataFrame:
-    """Rows per sliding window, component, operation and status."""
-    return (ev.groupBy(_windowed(ev).alias("w"), "component", "operation", "status")
+    """Rows per pane, component, operation and status."""
+    return (ev.groupBy(_pane().alias("w"), "component", "operation", "status")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def finish_rate(counts: DataFrame) -> DataFrame:
-    return counts.select(
+def over_windows(panes: DataFrame) -> DataFrame:
+    """Counts of every sliding window that has a row, from those of its panes."""
+    counts = [c for c in panes.columns if c not in ("w", "component", "operation", "status")]
+    labels = [c for c in panes.columns if c not in ("w", *counts)]
+    first = F.unix_seconds("w.start")
+    starts = F.sequence(first - (WINDOW_SECONDS - PANE_SECONDS), first, F.lit(PANE_SECONDS))
+    sums = panes.select(F.explode(starts).alias("start"), *labels, *counts).groupBy("start", *labels).agg(
+        *[F.sum(c).alias(c) for c in counts])
+    window = F.struct(F.timestamp_seconds("start").alias("start"), F.timestamp_seconds(F.col("start") + WINDOW_SECONDS).alias("end"))
+    return sums.select(window.alias("w"), *labels, *counts)
+
+
+def finish_rate(panes: DataFrame) -> DataFrame:
+    return over_windows(panes).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         "component", "operation", "status",
-        (F.col("n") / F.lit(WINDOW_SECONDS)).alias("rate"))
+        (F.col("n") / F.lit(float(WINDOW_SECONDS))).alias("rate"))
 
 
 def operation_rate(events: DataFrame, coin: str = "BTC", network_pattern: str = ".*") -> DataFrame:
@@ -118,12 +130,12 @@ def operation_rate(events: DataFrame, coin: str = "BTC", network_pattern: str =
 
 
 def latency_bucket_counts(ev: DataFrame) -> DataFrame:
-    """Per window, component and operation: row count and cumulative bucket counts."""
-    return (ev.groupBy(_windowed(ev).alias("w"), "component", "operation")
+    """Per pane, component and operation: row count and cumulative bucket counts."""
+    return (ev.groupBy(_pane().alias("w"), "component", "operation")
             .agg(F.count(F.lit(1)).alias("n"), *_bucket_aggs("duration_s", STORE_BOUNDS, "_b")))
 
 
-def finish_p95(counts: DataFrame, quantile: float = QUANTILE) -> DataFrame:
+def finish_p95(panes: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """Interpolate the quantile from cumulative buckets, as a dashboard's
     histogram quantile does: first bucket whose cumulative count reaches the
     rank, linear inside it from the previous bound (0 for the first); the +Inf
@@ -143,7 +155,7 @@ def finish_p95(counts: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     value = (F.when(upper == F.lit(INF), top_finite)
              .when(count == below, upper)
              .otherwise(lower + (upper - lower) * (rank - below) / (count - below)))
-    return counts.select(
+    return over_windows(panes).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         "component", "operation", F.col("n").cast("long").alias("n"),
         (value * F.lit(1000.0)).alias("p95_ms"))

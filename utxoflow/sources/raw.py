@@ -35,6 +35,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     """
     # The parser stops after the first value of a text. As the only element of a
     # list, a body must be one whole value, with nothing but white space around it.
+    # A body could close that list itself and go on; none can do so in two kinds of wrapping.
+    alone = F.json_array_length(F.concat(F.lit("[["), F.col("body"), F.lit("]]"))) == 1
     wrapped = T.StructType([T.StructField("docs", T.ArrayType(T.StructType(S.DOC_FIELDS))),
                             T.StructField(_RAW, T.StringType())])
     parsed = F.from_json(F.concat(F.lit('{"docs":['), F.col("body"), F.lit("]}")), wrapped,
@@ -51,7 +53,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
         ))
     )
     ok = (F.col("body").isNotNull() & doc.isNotNull() & F.col(_PARSED).getField(_RAW).isNull()
-          & (F.size(F.col(_PARSED).getField("docs")) == 1) & in_range)
+          & (F.size(F.col(_PARSED).getField("docs")) == 1) & in_range & alone)
     ok = F.coalesce(ok, F.lit(False))
     return (df.withColumn("ok", ok)
               .withColumn("reason", F.when(~F.col("ok"), F.lit(CORRUPT)))

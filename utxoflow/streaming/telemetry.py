@@ -1,11 +1,11 @@
 """Operation rates and p95 latency maintained over a telemetry stream.
 
-Event-time sliding windows with a watermark that allows rows to arrive hours
-late (at least six; seven by default). Windows stay in the state store until
-the watermark passes their end, so late rows update them instead of being
-dropped; every update rewrites the window's full counts into an idempotent
-change log, and the final figures are computed from each window's newest
-counts.
+Counts per event-time pane of 30 seconds with a watermark that allows rows to
+arrive hours late (at least six; seven by default). Panes stay in the state store
+until the watermark passes their end, so late rows update them instead of being
+dropped; every update rewrites the pane's full counts into an idempotent
+change log. The sliding windows are added up from each pane's newest counts when
+they are read, so the state holds a tenth of what windows would need.
 """
 
 from __future__ import annotations
