@@ -9,6 +9,7 @@ import random
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -230,19 +231,50 @@ def brute_segmentations(vocabulary, word):
 
 def test_segmentations_match_all_and_decode(spark):
     vocabulary = subwords.Vocabulary(subwords.default_model())
+    vocabulary._merge_order = None  # as of a model that has probabilities
     for word in (" therein", " abc", "名x", " a"):
         every = brute_segmentations(vocabulary, word)
         assert [s for s, _ in vocabulary.search(word, 4)] == [s for s, _ in every[:4]]
         _, best, loss = vocabulary.best(word)
         assert best == every[0][0] and (len(every) == 1 or best - loss == every[1][0])
     _, best, others = vocabulary.encode("the rain, there", 3)
-    assert [best, *(s for s, _ in others)] == [s for s, _ in brute_segmentations(vocabulary, " the rain, there")[:3]]
+    assert np.allclose([best, *(s for s, _ in others)], [s for s, _ in brute_segmentations(vocabulary, " the rain, there")[:3]])
     docs = frame(spark, [*ODD, (1, "  two  blanks\r\n\x00"), (2, "ab" * 20_000)])
     coded = subwords.encode_documents(docs)
     assert coded.where("not restored").count() == 0
     assert dict(subwords.decode_documents(coded).collect())[904] == ODD[-1][1]
 
 
+def test_ids_are_those_of_the_original_encoder():
+    original = sentencepiece.SentencePieceProcessor(model_file=subwords.default_model())
+    vocabulary = subwords.Vocabulary(subwords.default_model())
+    pick = random.Random(8)
+    parts = ["the", "The", " ", " ", "\n", "ing", "tion", "aaaa", "==", "=", "000", "1", "é", "名前", "🙂", ".", ",", "'s", "sch", "zz", "_", "\t"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(1, 60))) for _ in range(2000)]
+    texts += ["a" * n for n in range(1, 70)] + ["ab" * 5000, "=" * 333, " " * 50, "The quick brown fox doesn't jump.", "", None]
+    for text in texts:
+        assert np.frombuffer(vocabulary.encode(text)[0], np.int32).tolist() == original.encode(text or ""), text
+
+
+def test_runners_up_follow_the_merged_segmentation():
+    vocabulary = subwords.Vocabulary(subwords.default_model())
+    ranked = [(0.0, [])]
+    for word in (" therein", " abc"):
+        own, score, _ = vocabulary.best(word)
+        every = brute_segmentations(vocabulary, word)
+        own = np.frombuffer(own, np.int32).tolist()
+        options = [(score, own)] + [(score - 1 - every[0][0] + s, ids) for s, ids in every if ids != own]
+        ranked = sorted(((a + b, x + y) for a, x in ranked for b, y in options), key=lambda x: -x[0])
+    ids, best, others = vocabulary.encode("therein abc", 4)
+    ids = np.frombuffer(ids, np.int32).tolist()
+    assert ids == ranked[0][1] and np.allclose([best, *(s for s, _ in others)], [s for s, _ in ranked[:4]])
+    for _, changes in others:
+        changed = list(ids)
+        for start, end, other in reversed(changes):
+            changed[start:end] = other
+        assert vocabulary.decode(changed) == "therein abc" and changed != ids
+
+
 def test_vector_search_finds_what_brute_force_finds(spark):
     points = np.random.default_rng(1).normal(size=(1500, 16))
     rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(2000 + k, points[0].tolist()) for k in range(30)]

@@ -5,14 +5,21 @@ scores. A forward Viterbi pass gives the best score up to every character; the
 backward A* search uses these as exact estimates of what is left, so it reaches
 complete segmentations in order of their scores. No piece crosses from a word
 into the following blank, so words are searched one by one and remembered.
+
+A model trained by byte-pair merges has no probabilities but an order of merges.
+There the pieces get log-probabilities by their rank, and the first segmentation is
+the one that the merges give: a forward pass finds it as the only one in which no two
+neighbours would have merged otherwise. The search supplies the runners-up.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import re
 from array import array
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +32,7 @@ BEST = 4
 REMEMBERED = 400_000
 MODEL = "piece_bpe_32k.model"
 NEVER = float("-inf")
+RANK_OFFSET = 100  # the first merges are about equally frequent
 _LETTER = "[A-Za-zÀ-ɏ]"
 SCHEMA = ("doc_id long, ids array<int>, score double, "
           "others array<struct<score:double, changes:array<struct<start:int, end:int, ids:array<int>>>>>, restored boolean")
@@ -52,6 +60,14 @@ class Vocabulary:
                 self.pieces[piece] = i, model.get_score(i)
                 self.content[i] = piece.encode()
         self.longest = max(map(len, self.pieces))
+        self._merge_order: dict[str, float] | None = None
+        if all(score <= 0 and score.is_integer() for _, score in self.pieces.values()):
+            self._merge_order = {piece: score for piece, (_, score) in self.pieces.items()}
+            self.pieces = {piece: (i, -math.log(RANK_OFFSET - score)) for piece, (i, score) in self.pieces.items()}
+        # For a piece, whether others fit behind it.
+        self._after: dict[str, dict[str, bool]] = defaultdict(dict)
+        self._pairs = 0
+        self._split: dict[str, tuple[str, str] | None] = {}
         self.as_bytes = min(score for _, score in self.pieces.values()) - 10
         if any(" " in p.lstrip(" ") for p in self.pieces):
             raise ValueError("the vocabulary has pieces that cross from one word into the next")
@@ -59,8 +75,14 @@ class Vocabulary:
         inner = "\n".join(self.pieces)
         marks = "".join(c for c in ".,;:!?" if not re.search(_LETTER + re.escape(c), inner))
         self._cut = re.compile((f" *{_LETTER}+(?=[{marks}])|" if marks else "") + " +[^ ]*|[^ ]+")
-        # Scores of the pieces; a beginning of pieces that is none itself has minus infinity.
-        self._prefixes = {p[:n]: NEVER for p in self.pieces for n in range(1, len(p))} | {p: s for p, (_, s) in self.pieces.items()}
+        # For each character what may follow it, and the piece that ends there with its score, if there is one.
+        self._trie: dict[str, list] = {}
+        for piece, (_, score) in self.pieces.items():
+            below = self._trie
+            for letter in piece:
+                node = below.setdefault(letter, [{}, None, NEVER])
+                below = node[0]
+            node[1:] = piece, score
         self._words: dict[str, tuple[bytes, float, float]] = {}
         self._searched: dict[tuple[str, int], list[tuple[float, list[int]]]] = {}
 
@@ -74,44 +96,125 @@ class Vocabulary:
         known = self.pieces.get(part)
         return [known[0]] if known else [self.byte_ids[b] for b in part.encode()]
 
+    def _halves(self, piece: str) -> tuple[str, str] | None:
+        """The last merge that makes a piece, or None where the merges never arrive at it."""
+        if piece not in self._split:
+            order, parts, last = self._merge_order, list(piece), None
+            while len(parts) > 1:
+                score, place = max((order.get(a + b, NEVER), -k) for k, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
+                if score == NEVER:
+                    break
+                last = parts[-place], parts[1 - place]
+                parts[-place:2 - place] = ["".join(last)]
+            self._split[piece] = last if len(parts) == 1 else None
+        return self._split[piece]
+
+    def _fits(self, before: str, part: str) -> bool:
+        """Whether the merges leave two neighbours as they are.
+
+        The merges are undone from the last one on. In each state that the two went
+        through, what stood at their border must not merge before the next step did.
+        """
+        if self._pairs >= 4 * REMEMBERED:
+            self._after.clear()
+            self._pairs = 0
+        self._pairs += 1
+        if len(part) > 1 and not self._halves(part):
+            return False
+        order, left, right, next_step = self._merge_order, before, part, NEVER
+        while left:
+            if order.get(left + right, NEVER) > next_step:
+                return False
+            made_left = order[left] if len(left) > 1 else None
+            made_right = order[right] if len(right) > 1 else None
+            if made_left is None and made_right is None:
+                return True
+            if made_right is None or (made_left is not None and made_left < made_right):
+                next_step, left = made_left, self._halves(left)[1]
+            else:  # of equal merges the one further left comes first, and so would one across the border
+                next_step, right = made_right - 0.5, self._halves(right)[0]
+        return True
+
     def best(self, word: str) -> tuple[bytes, float, float]:
-        """Ids of the best segmentation as int32 bytes, its score, and how far the second best lies below."""
+        """Ids of the first segmentation as int32 bytes, its score, and how far the next one lies below."""
         known = self._words.get(word)
         if known is None:
-            size = len(word)
-            first, second, back = [0.0] + [NEVER] * size, [NEVER] * (size + 1), [0] * (size + 1)
-            for start in range(size):
-                a, b = first[start], second[start]
-                end = start + 1
-                score = self._prefixes.get(word[start])
-                if score is None or score == NEVER:
-                    if a + self.as_bytes > first[end]:
-                        second[end] = max(first[end], b + self.as_bytes)
-                        first[end], back[end] = a + self.as_bytes, start
-                    elif a + self.as_bytes > second[end]:
-                        second[end] = a + self.as_bytes
-                while score is not None:
-                    if score != NEVER:
-                        total = a + score
-                        if total > first[end]:
-                            second[end] = max(first[end], b + score)
-                            first[end], back[end] = total, start
-                        elif total > second[end]:
-                            second[end] = total
-                    end += 1
-                    if end > size:
-                        break
-                    score = self._prefixes.get(word[start:end])
-            ids, end = [], len(word)
-            while end:
-                ids.append(self._ids(word[back[end]:end]))
-                end = back[end]
-            known = array("i", [i for part in reversed(ids) for i in part]).tobytes(), first[-1], first[-1] - second[-1]
             if len(self._words) >= REMEMBERED:
                 self._words.clear()
-            self._words[word] = known
+            known = self._words[word] = self._by_merges(word) if self._merge_order else self._by_score(word)
         return known
 
+    def _by_score(self, word: str) -> tuple[bytes, float, float]:
+        size = len(word)
+        first, second, back = [0.0] + [NEVER] * size, [NEVER] * (size + 1), [0] * (size + 1)
+        for start in range(size):
+            a, b = first[start], second[start]
+            for end, score in self._from(word, start):
+                total = a + score
+                if total > first[end]:
+                    second[end] = max(first[end], b + score)
+                    first[end], back[end] = total, start
+                elif total > second[end]:
+                    second[end] = total
+        parts, end = [], size
+        while end:
+            parts.append(word[back[end]:end])
+            end = back[end]
+        return self._written(parts[::-1]), first[-1], first[-1] - second[-1]
+
+    def _by_merges(self, word: str) -> tuple[bytes, float, float]:
+        """As ``_by_score``, but first comes what the merges give: for every end the one piece that fits behind its start."""
+        size = len(word)
+        first, second = [0.0] + [NEVER] * size, [NEVER] * (size + 1)
+        last, own = [""] * (size + 1), [0.0] * (size + 1)
+        for start in range(size):
+            a, b, fits = first[start], second[start], self._after[last[start]]
+            below, part, score = self._trie.get(word[start]) or ({}, None, NEVER)
+            if part is None:
+                part, score = word[start], self.as_bytes
+            end = start + 1
+            while True:
+                if part is not None:
+                    total = a + score
+                    if total > first[end]:
+                        second[end] = b + score if b + score > first[end] else first[end]
+                        first[end] = total
+                    elif total > second[end]:
+                        second[end] = total
+                    if not last[end]:
+                        known = fits.get(part)
+                        if known is None:
+                            known = fits[part] = self._fits(last[start], part)
+                        if known:
+                            last[end], own[end] = part, own[start] + score
+                node = below.get(word[end]) if end < size else None
+                if node is None:
+                    break
+                below, part, score = node
+                end += 1
+        parts, end = [], size
+        while end:
+            parts.append(last[end])
+            end -= len(last[end])
+        same = own[-1] == first[-1]
+        return self._written(parts[::-1]), own[-1], 1 + (first[-1] - second[-1] if same else 0)
+
+    def _written(self, parts: list[str]) -> bytes:
+        return array("i", [i for part in parts for i in self._ids(part)]).tobytes()
+
+    def _from(self, word: str, start: int) -> list[tuple[int, float]]:
+        """End and score of every piece that starts at ``start``; a character without one is written as bytes."""
+        below, part, score = self._trie.get(word[start]) or ({}, None, NEVER)
+        found = [(start + 1, score if part else self.as_bytes)]
+        for end in range(start + 1, len(word)):
+            node = below.get(word[end])
+            if node is None:
+                break
+            below, part, score = node
+            if part:
+                found.append((end + 1, score))
+        return found
+
     def search(self, word: str, count: int) -> list[tuple[float, list[int]]]:
         """The ``count`` best segmentations with their scores, best first."""
         known = self._searched.get((word, count))
@@ -120,10 +223,11 @@ class Vocabulary:
         ahead = [0.0]
         for end in range(1, len(word) + 1):
             ahead.append(max(ahead[start] + score for start, score in self._arcs(word, end)))
-        # (minus the best total through here, order, position, score so far, pieces so far)
-        heap, order, found = [(-ahead[-1], 0, len(word), 0.0, None)], 0, []
+        # (minus the best total through here, position, order, score so far, pieces so far). Among equal
+        # totals, which repeated characters have in great number, the one nearest to its end goes first.
+        heap, order, found = [(-ahead[-1], len(word), 0, 0.0, None)], 0, []
         while heap and len(found) < count:
-            _, _, end, so_far, path = heapq.heappop(heap)
+            _, end, _, so_far, path = heapq.heappop(heap)
             if end == 0:
                 ids = []
                 while path:
@@ -133,12 +237,22 @@ class Vocabulary:
                 continue
             for start, score in self._arcs(word, end):
                 order += 1
-                heapq.heappush(heap, (-(so_far + score + ahead[start]), order, start, so_far + score, (word[start:end], path)))
+                heapq.heappush(heap, (-round(so_far + score + ahead[start], 6), start, order, so_far + score, (word[start:end], path)))
+        found.sort(key=lambda x: -x[0])
         if len(self._searched) >= REMEMBERED // 8:
             self._searched.clear()
         self._searched[word, count] = found
         return found
 
+    def options(self, word: str, count: int) -> list[tuple[float, list[int]]]:
+        """The first segmentation and the runners-up; behind the one that merges give, each lies a point lower than the search says."""
+        found = self.search(word, count)
+        if not self._merge_order:
+            return found
+        own, score, _ = self.best(word)
+        ids = array("i", own).tolist()
+        return [(score, ids), *((score - 1 - found[0][0] + s, other) for s, other in found if other != ids)][:count]
+
     def encode(self, text: str, count: int = BEST) -> tuple[bytes, float, list[tuple[float, list[tuple[int, int, list[int]]]]]]:
         """Best ids (int32 bytes), their score, and up to ``count - 1`` runners-up.
 
@@ -146,21 +260,24 @@ class Vocabulary:
         stands there instead. Like the original encoder this puts a blank in front.
         """
         words = self._cut.findall(" " + text) if text else []
-        parts = [self.best(w) for w in words]
-        total = float(sum(p[1] for p in parts))
-        if not parts or count < 2:
-            return b"".join(p[0] for p in parts), total, []
+        if not words:
+            return b"", 0.0, []
+        known, best = self._words.get, self.best
+        ids, scores, losses = zip(*[known(w) or best(w) for w in words], strict=True)
+        total = sum(scores)
+        if count < 2:
+            return b"".join(ids), total, []
         # Only the words with the smallest loss can differ in the best sequences.
-        loss = np.fromiter((p[2] for p in parts), float, len(parts))
-        near = np.sort(np.argsort(loss, kind="stable")[:count - 1])
-        starts = np.cumsum([0, *(len(p[0]) // 4 for p in parts)])
+        loss = np.array(losses)
+        near = np.sort(np.argpartition(loss, min(count - 2, len(loss) - 1))[:count - 1])
+        starts = np.cumsum([0, *map(len, ids)]) // 4
         sums: list[tuple[float, list]] = [(total, [])]
         for k in near[np.isfinite(loss[near])]:
-            options = self.search(words[k], count)
+            options = self.options(words[k], count)
             place = int(starts[k]), int(starts[k + 1])
-            sums = heapq.nlargest(count, ((score + s - options[0][0], changes + ([(*place, ids)] if n else []))
-                                          for score, changes in sums for n, (s, ids) in enumerate(options)), key=lambda x: x[0])
-        return b"".join(p[0] for p in parts), total, [x for x in sums if x[1]][:count - 1]
+            sums = heapq.nlargest(count, ((score + s - options[0][0], changes + ([(*place, other)] if n else []))
+                                          for score, changes in sums for n, (s, other) in enumerate(options)), key=lambda x: x[0])
+        return b"".join(ids), total, [x for x in sums if x[1]][:count - 1]
 
     def decode(self, ids) -> str:
         return b"".join(map(self.content.__getitem__, ids)).decode(errors="replace")[1:]
