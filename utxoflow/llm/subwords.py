@@ -29,9 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 from utxoflow.llm.tables import read_table
 
 BEST = 4
-REMEMBERED = 400_000
+REMEMBERED = 800_000  # words; about 250 bytes each
 MODEL = "piece_bpe_32k.model"
 NEVER = float("-inf")
+UNKNOWN = -1.0
 RANK_OFFSET = 100  # the first merges are about equally frequent
 _LETTER = "[A-Za-zÀ-ɏ]"
 SCHEMA = ("doc_id long, ids array<int>, score double, "
@@ -115,7 +116,7 @@ class Vocabulary:
         The merges are undone from the last one on. In each state that the two went
         through, what stood at their border must not merge before the next step did.
         """
-        if self._pairs >= 4 * REMEMBERED:
+        if self._pairs >= 2 * REMEMBERED:
             self._after.clear()
             self._pairs = 0
         self._pairs += 1
@@ -163,24 +164,22 @@ class Vocabulary:
         return self._written(parts[::-1]), first[-1], first[-1] - second[-1]
 
     def _by_merges(self, word: str) -> tuple[bytes, float, float]:
-        """As ``_by_score``, but first comes what the merges give: for every end the one piece that fits behind its start."""
+        """As ``_by_score``, but first comes what the merges give: for every end the one piece that fits behind its start.
+
+        If that isn't the best by score, the best one lies a point below it. Else the next one is left to ``_loss``.
+        """
         size = len(word)
-        first, second = [0.0] + [NEVER] * size, [NEVER] * (size + 1)
-        last, own = [""] * (size + 1), [0.0] * (size + 1)
+        first, last, own = [0.0] + [NEVER] * size, [""] * (size + 1), [0.0] * (size + 1)
         for start in range(size):
-            a, b, fits = first[start], second[start], self._after[last[start]]
+            best, fits = first[start], self._after[last[start]]
             below, part, score = self._trie.get(word[start]) or ({}, None, NEVER)
             if part is None:
                 part, score = word[start], self.as_bytes
             end = start + 1
             while True:
                 if part is not None:
-                    total = a + score
-                    if total > first[end]:
-                        second[end] = b + score if b + score > first[end] else first[end]
-                        first[end] = total
-                    elif total > second[end]:
-                        second[end] = total
+                    if best + score > first[end]:
+                        first[end] = best + score
                     if not last[end]:
                         known = fits.get(part)
                         if known is None:
@@ -196,8 +195,16 @@ class Vocabulary:
         while end:
             parts.append(last[end])
             end -= len(last[end])
-        same = own[-1] == first[-1]
-        return self._written(parts[::-1]), own[-1], 1 + (first[-1] - second[-1] if same else 0)
+        return self._written(parts[::-1]), own[-1], UNKNOWN if own[-1] == first[-1] else 1.0
+
+    def _loss(self, word: str) -> float:
+        """How far the next segmentation lies below the first."""
+        ids, score, loss = self.best(word)
+        if loss == UNKNOWN:
+            found = self.search(word, 2)
+            loss = 1 + found[0][0] - found[1][0] if len(found) > 1 else -NEVER
+            self._words[word] = ids, score, loss
+        return loss
 
     def _written(self, parts: list[str]) -> bytes:
         return array("i", [i for part in parts for i in self._ids(part)]).tobytes()
@@ -239,7 +246,7 @@ class Vocabulary:
                 order += 1
                 heapq.heappush(heap, (-round(so_far + score + ahead[start], 6), start, order, so_far + score, (word[start:end], path)))
         found.sort(key=lambda x: -x[0])
-        if len(self._searched) >= REMEMBERED // 8:
+        if len(self._searched) >= REMEMBERED // 16:
             self._searched.clear()
         self._searched[word, count] = found
         return found
@@ -269,7 +276,11 @@ class Vocabulary:
             return b"".join(ids), total, []
         # Only the words with the smallest loss can differ in the best sequences.
         loss = np.array(losses)
-        near = np.sort(np.argpartition(loss, min(count - 2, len(loss) - 1))[:count - 1])
+        near = np.flatnonzero(loss == 1)[:count - 1] if self._merge_order else ()  # there is no smaller one
+        if len(near) < count - 1:
+            for k in np.flatnonzero(loss == UNKNOWN):
+                loss[k] = self._loss(words[k])
+            near = np.sort(np.argpartition(loss, min(count - 2, len(loss) - 1))[:count - 1])
         starts = np.cumsum([0, *map(len, ids)]) // 4
         sums: list[tuple[float, list]] = [(total, [])]
         for k in near[np.isfinite(loss[near])]:
