@@ -4,7 +4,9 @@ from tests.support import block, coinbase_tx, docs_frame, output_row, output_row
 from utxoflow import schemas as S
 from utxoflow.operators import intervals
 from utxoflow.operators.resolve import lookup_outputs_by_txids
+from utxoflow.operators.versions import latest_rows
 from utxoflow.plans import stages
+from utxoflow.plans import store as store_module
 from utxoflow.plans.store import ChainStore
 from utxoflow.streaming.ingest import ArrivingBlocks
 
@@ -82,3 +84,22 @@ def test_batches_advance_what_they_unblock(spark, tmp_path, monkeypatch):
     assert {r.height for r in near.collect()} == {2, 3}
     blocks.ingest(docs_frame(spark, CHAIN).limit(0))
     assert store.read("block_rows").where("status = 'processed'").count() == 3
+
+
+def test_compaction_rewrites_only_ranges_with_new_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "RANGE_HEIGHTS", 10)
+    output_rows_frame(spark, [output_row(f"t{h}", 0, h, height=h, updated=u) for h in range(40) for u in (0, 1)]).write.parquet(f"{tmp_path}/seed")
+    store = ChainStore(spark, f"{tmp_path}/store", seeds={"output_rows": [f"{tmp_path}/seed"]})
+    assert stages.compact_tables(store, ("output_rows",)).first()[1:] == (80, 40)
+    assert store.merge("output_rows") == 0
+    store.append(output_rows_frame(spark, [output_row("t12", 0, 1200, height=12), output_row("new", 0, 7, height=15)]), "output_rows")
+    expected = spark_rows(latest_rows(store.read("output_rows"), S.OUTPUT_KEY))
+    files = set(store.read("output_rows").where("block_height not between 10 and 19").inputFiles())
+    assert store.merge("output_rows") == 1
+    reopened = ChainStore(spark, store.root)
+    assert spark_rows(reopened.read("output_rows")) == expected and len(expected) == 41
+    after = set(reopened.read("output_rows").inputFiles())
+    assert {f for f in after - files if "height_range=1/" not in f} == set()
+    # The lookup never had the seeds' outputs, so they are still found in the table itself.
+    asked = spark.createDataFrame([("BTC", "mainnet", "t12")], TXID)
+    assert lookup_outputs_by_txids(reopened.outputs_of(asked), asked).first()["value"] == 1200

@@ -19,7 +19,7 @@ from utxoflow.operators import heights as H
 from utxoflow.operators import normalize as N
 from utxoflow.operators import resolve as R
 from utxoflow.operators.versions import latest_block_status, latest_rows
-from utxoflow.plans.store import TABLES, ChainStore
+from utxoflow.plans.store import HEIGHT_OF, TABLES, ChainStore
 from utxoflow.sources import raw
 
 SCOPE = S.SCOPE
@@ -246,15 +246,19 @@ def write_inputs(store: ChainStore, eligible: DataFrame, block_docs: DataFrame,
 
 
 def compact_tables(store: ChainStore, tables: tuple[str, ...] = ("block_rows", "output_rows")) -> DataFrame:
-    """Rewrite tables keeping only the latest row per key, in new locations,
-    and switch readers once each copy is complete. Returns rows before and
-    after per table."""
+    """Keep only the latest row per key, in new locations, and switch readers
+    once each copy is complete. Returns rows before and after per table.
+
+    Of a table keyed by height only the ranges of heights written to since the last
+    compaction are rewritten, so a small append leads to a small rewrite.
+    """
     counts = []
     for table in tables:
-        key = TABLES[table][1]
-        before = store.read(table)
-        rows_before = before.count()
-        store.replace(table, latest_rows(before, key))
+        rows_before = store.read(table).count()
+        if table in HEIGHT_OF:
+            store.merge(table)
+        else:
+            store.replace(table, latest_rows(store.read(table), TABLES[table][1]))
         counts.append((table, rows_before, store.read(table).count()))
     return store.spark.createDataFrame(counts, "table_name string, rows_before long, rows_after long")
 

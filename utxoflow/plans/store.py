@@ -55,6 +55,10 @@ SCOPE_FOLDER = "scope_folder"
 # Below it, the lookup has a folder per slice of the transaction ids.
 SLICE_FOLDER = "txid_slice"
 LOOKUP = "lookup_rows"
+# Compacted tables with a height in their key have a folder per range of heights instead.
+RANGE_FOLDER = "height_range"
+RANGE_HEIGHTS = 10_000
+HEIGHT_OF = {"block_rows": "height", "transaction_rows": "block_height", "output_rows": "block_height", "input_rows": "block_height"}
 LOOKUP_SLICES = 16
 
 
@@ -110,6 +114,8 @@ class ChainStore:
     def _default_layout(self) -> dict:
         tables = {name: {"paths": self._seeds.get(name, []),
                          "append": f"{self.root}/tables/{name}"} for name in TABLES}
+        for name in HEIGHT_OF:  # ``parts``: compacted locations, each with the folders of it that still count
+            tables[name] |= {"parts": [], "range_heights": RANGE_HEIGHTS}
         # ``covers``: locations of stored outputs that the lookup has as well.
         tables[LOOKUP] |= {"slices": self._lookup_slices, "covers": []}
         return tables
@@ -156,11 +162,19 @@ class ChainStore:
         entry = self.layout()[table]
         frames = [read_parquet_or_empty(self.spark, schema, p) for p in entry["paths"]]
         frames.append(read_parquet_or_empty(self.spark, schema, entry["append"]))
+        frames += [self._part(table, path, folders) for path, folders in entry.get("parts", [])]
         out = frames[0].select(*schema.names)
         for f in frames[1:]:
             out = out.unionByName(f.select(*schema.names))
         return out
 
+    def _part(self, table: str, path: str, folders: list[str]) -> DataFrame:
+        """The rows of a compacted location in the given folders; others aren't read."""
+        schema = TABLES[table][0]
+        full = T.StructType([*schema.fields, T.StructField(SCOPE_FOLDER, T.StringType()), T.StructField(RANGE_FOLDER, T.LongType())])
+        place = F.concat_ws("/", SCOPE_FOLDER, F.col(RANGE_FOLDER).cast("string"))
+        return read_parquet_or_empty(self.spark, full, path).where(place.isin(folders)).select(*schema.names)
+
     def outputs_of(self, txids: DataFrame) -> DataFrame:
         """Stored outputs of the given transactions, and others: every version, from the
         slices of the lookup that can hold them. At most one number per slice reaches the driver.
@@ -189,7 +203,8 @@ class ChainStore:
 
     def _unindexed(self) -> list[str]:
         layout = self.layout()
-        return [p for p in layout["output_rows"]["paths"] if p not in layout[LOOKUP]["covers"]]
+        stored = layout["output_rows"]["paths"] + [path for path, _ in layout["output_rows"]["parts"]]
+        return [p for p in stored if p not in layout[LOOKUP]["covers"]]
 
     def read_write(self, table: str, seq: int) -> DataFrame:
         """The rows one write appended (a pushed-down filter on ``write_seq``)."""
@@ -267,8 +282,38 @@ class ChainStore:
         path = f"{self.root}/compacted/{table}-{self.next_seq()}"
         self._writer(table, df.select(*schema.names), sort_cols).parquet(path)
         layout = json.loads(json.dumps(self.layout()))
-        if table == "output_rows" and not self._unindexed():
-            layout[LOOKUP]["covers"].append(path)
         layout[table] |= {"paths": [path], "append": f"{self.root}/tables/{table}-{self.next_seq()}"}
         self._publish(layout)
         return path
+
+    def merge(self, table: str) -> int:
+        """Bring rows written since the last time into the compacted part of a table whose key has a height.
+
+        Only ranges of heights that have such rows are written anew, with the latest row
+        per key. Returns the number of ranges.
+        """
+        schema, key, sort_cols, _bloom = TABLES[table]
+        layout = json.loads(json.dumps(self.layout()))
+        entry = layout[table]
+        fresh = self.spark.createDataFrame([], schema)
+        for path in [*entry["paths"], entry["append"]]:
+            fresh = fresh.unionByName(read_parquet_or_empty(self.spark, schema, path))
+        span = F.floor(F.col(HEIGHT_OF[table]) / entry["range_heights"]).cast("long")
+        place = F.concat_ws("/", _scope_folder(), span.cast("string")).alias("place")
+        changed = {r.place for r in fresh.select(place).distinct().collect()}  # a name per range of heights
+        if not changed:
+            return 0
+        rows = fresh
+        for path, folders in entry["parts"]:
+            if again := [f for f in folders if f in changed]:
+                rows = rows.unionByName(self._part(table, path, again))
+        merged = f"{self.root}/compacted/{table}-{self.next_seq()}"
+        (_by_scope(latest_rows(rows, key)).withColumn(RANGE_FOLDER, span).sortWithinPartitions(SCOPE_FOLDER, RANGE_FOLDER, *S.SCOPE, *sort_cols)
+         .write.partitionBy(SCOPE_FOLDER, RANGE_FOLDER).option("compression", "zstd").parquet(merged))
+        if table == "output_rows" and not self._unindexed():
+            layout[LOOKUP]["covers"].append(merged)
+        kept = [(path, [f for f in folders if f not in changed]) for path, folders in entry["parts"]]
+        entry |= {"paths": [], "append": f"{self.root}/tables/{table}-{self.next_seq()}",
+                  "parts": [*([p, f] for p, f in kept if f), [merged, sorted(changed)]]}
+        self._publish(layout)
+        return len(changed)
