@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from utxoflow.llm.tables import read_table
 
 BEST = 4
-REMEMBERED = 800_000  # words; about 250 bytes each
+REMEMBERED = 400_000  # words; about 250 bytes each
 MODEL = "piece_bpe_32k.model"
 NEVER = float("-inf")
 UNKNOWN = -1.0
@@ -116,7 +116,7 @@ class Vocabulary:
         The merges are undone from the last one on. In each state that the two went
         through, what stood at their border must not merge before the next step did.
         """
-        if self._pairs >= 2 * REMEMBERED:
+        if self._pairs >= REMEMBERED:
             self._after.clear()
             self._pairs = 0
         self._pairs += 1
@@ -246,7 +246,7 @@ class Vocabulary:
                 order += 1
                 heapq.heappush(heap, (-round(so_far + score + ahead[start], 6), start, order, so_far + score, (word[start:end], path)))
         found.sort(key=lambda x: -x[0])
-        if len(self._searched) >= REMEMBERED // 16:
+        if len(self._searched) >= REMEMBERED // 8:
             self._searched.clear()
         self._searched[word, count] = found
         return found
