@@ -6,6 +6,7 @@ All texts are made up for these tests.
 import hashlib
 import itertools
 import random
+import time
 
 import numpy as np
 import pytest
@@ -316,3 +317,26 @@ def test_derived_records_link_back_and_form_a_warc(spark, tmp_path):
         assert data[size:size + 4] == b"\r\n\r\n"
         data, seen = data[size + 4:], seen + 1
     assert seen == 4
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<HEAD><title>t</title><body>a<p class='x'>b", "a\nb"), ("<header>top</header>x", "top\nx"), ("a<script>b", "a"),
+    ("a<!-- b", "a"), ("1 < 2 <b>and</b> 3 > 2", "1 < 2 and 3 > 2"), ("a <a <p>b", "a b"), ("<pre>a</pre><param>b", "a\nb")])
+def test_plain_text_of_odd_pages(page, text):
+    assert warc_derivatives.plain_text(page) == text
+
+
+@pytest.mark.parametrize("piece", ["<script ", "<!-- ", "<p ", "</script ", "<head ", "</head ", "<b", "<", "&amp"])
+def test_broken_pages_take_linear_time(piece):
+    start = time.process_time()
+    warc_derivatives.plain_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 5
+
+
+def test_a_stated_digest_is_kept(spark):
+    rows = [("<urn:a>", "sha1:MADEUP", "x"), ("<urn:b>", None, "x")]
+    responses = spark.createDataFrame(rows, "record_id string, payload_digest string, body string").selectExpr(
+        "*", "'http://a/' target_uri", "'2026-01-01T00:00:00Z' date", "'HTTP/1.1 200 OK' http_headers")
+    got = {r.refers_to: r for r in warc_derivatives.derive_records(responses).where("record_type = 'metadata'").collect()}
+    assert got["<urn:a>"].source_digest == "sha1:MADEUP" and "source-payload-digest: sha1:MADEUP" in got["<urn:a>"].content
+    assert got["<urn:b>"].source_digest == "sha256:" + hashlib.sha256(b"x").hexdigest()

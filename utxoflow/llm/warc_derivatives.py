@@ -16,15 +16,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RECORD_END = "\r\n\r\n"
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>|<head\b.*?</head\s*>", re.S | re.I)
-_BLOCK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|blockquote|pre)\b[^>]*>", re.I)
-_TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
+# Each pattern also ends where the page does. A search that fails at the end for every opening
+# tag would take quadratic time on a broken page.
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+_HEAD, _HEAD_END = re.compile(r"<head\b", re.I), re.compile(r"</head\s*>|(?=<body\b)", re.I)
+_TAG = re.compile(r"</?(?:(p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|blockquote|pre)\b|[a-z!?])[^>]*(?:>|\Z)", re.I)
 _BLANKS, _LINES = re.compile(r"[ \t\r\f\v\xa0]+"), re.compile(r" ?\n[ \n]*")
 
 
 def plain_text(page: str | None) -> str:
-    """Visible text of an HTML page, one line per block; '' for null."""
-    text = _TAG.sub("", _BLOCK.sub("\n", _HIDDEN.sub(" ", (page or "").replace("\n", " "))))
+    """Visible text of an HTML page, one line per block; '' for null.
+
+    As in browsers, a comment, script or tag that is never closed hides the rest
+    of the page. The time taken grows with the length of the page, broken or not.
+    """
+    text = _HIDDEN.sub(" ", (page or "").replace("\n", " "))
+    if (head := _HEAD.search(text)) and (end := _HEAD_END.search(text, head.end())):
+        text = text[:head.start()] + " " + text[end.end():]
+    text = _TAG.sub(lambda tag: "\n" if tag[1] else "", text)
     return _LINES.sub("\n", _BLANKS.sub(" ", html.unescape(text))).strip()
 
 
@@ -56,18 +65,21 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
     ``responses`` has ``record_id``, ``target_uri``, ``date`` (strings as in the
     WARC headers), ``http_headers`` (status line and header lines) and ``body``.
-    Other columns are ignored. A null body converts to an empty text; null
+    ``payload_digest``, the digest that the archive states for the response, is
+    optional and kept as it is; where there is none, a SHA-256 of the body takes
+    its place. Other columns are ignored. A null body converts to an empty text; null
     fields are left out of the headers. Repeated responses give repeated records
     with equal ids.
 
     Returns ``record_id``, ``record_type``, ``refers_to``, ``target_uri``,
     ``date``, ``content_type``, ``content``, ``content_length`` (UTF-8 bytes),
-    ``block_digest`` and ``source_digest`` (of the response's body).
+    ``block_digest`` and ``source_digest`` (of the response's payload).
     """
+    stated = F.col("payload_digest") if "payload_digest" in responses.columns else F.lit(None).cast("string")
     source = responses.select(
         F.col("record_id").alias("refers_to"), "target_uri", "date",
         F.coalesce("http_headers", F.lit("")).alias("_headers"),
-        _digest(F.coalesce("body", F.lit(""))).alias("source_digest"),
+        F.coalesce(stated, _digest(F.coalesce("body", F.lit("")))).alias("source_digest"),
         plain_text_udf("body").alias("_text"))
     fields = F.concat(
         _field("source-payload-digest", F.col("source_digest")),
