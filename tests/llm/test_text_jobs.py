@@ -118,6 +118,14 @@ def test_large_families_without_a_central_text_match_all_pairs(spark, monkeypatc
     assert got == expected
 
 
+def test_neighbours_have_the_longest_common_prefixes(spark):
+    paths = {1: 0x0101, 2: 0x0102, 3: 0x0201, 4: 0x0202, 5: 0x0202}
+    rows = [(7, below, i) for i, below in paths.items()] + [(8, 0, 5), (8, 0, 1), (9, 0, 2)]
+    near = near_duplicates.deepest_neighbours(
+        spark.createDataFrame(rows, "region long, below long, doc_id long").coalesce(1)).collect()
+    assert {(1, 2), (3, 4), (4, 5), (1, 5)} <= set(near) <= {(1, 2), (2, 3), (3, 4), (4, 5), (1, 5)}
+
+
 def test_texts_that_share_an_id_are_judged_each_on_its_own(spark):
     one, two, three, four = (" ".join(words(20 + k, 60)) for k in range(4))
     rows = [(1, one), (2, one), (2, two), (3, three), (3, four), (3, four), (None, one), (None, None)]
