@@ -57,7 +57,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Piece ids of every document."""
-    return encode_documents(docs)
+    return encode_documents(docs, keep_words=False)
 
 
 STAGES = [

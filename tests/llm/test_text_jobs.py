@@ -265,6 +265,12 @@ def test_ids_are_those_of_the_original_encoder():
         assert np.frombuffer(vocabulary.encode(text)[0], np.int32).tolist() == original.encode(text or ""), text
 
 
+def test_forgotten_words_are_coded_alike(spark):
+    docs = frame(spark, [*ODD, *((k, " ".join(words(k, 30))) for k in range(20))])
+    kept, forgotten = (subwords.encode_documents(docs, keep_words=keep).toPandas() for keep in (True, False))
+    assert kept.astype(str).sort_values(["doc_id", "ids"]).equals(forgotten.astype(str).sort_values(["doc_id", "ids"]))
+
+
 def test_runners_up_follow_the_merged_segmentation():
     vocabulary = subwords.Vocabulary(subwords.default_model())
     ranked = [(0.0, [])]

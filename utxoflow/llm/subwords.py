@@ -87,6 +87,13 @@ class Vocabulary:
         self._words: dict[str, tuple[bytes, float, float]] = {}
         self._searched: dict[tuple[str, int], list[tuple[float, list[int]]]] = {}
 
+    def forget(self) -> None:
+        """Give back the memory taken by words met so far; they are worked out again when needed."""
+        self._words.clear()
+        self._searched.clear()
+        self._after.clear()
+        self._pairs = 0
+
     def _arcs(self, word: str, end: int) -> list[tuple[int, float]]:
         """Start and score of every piece that ends at ``end``."""
         pieces = self.pieces
@@ -307,16 +314,28 @@ def _vocabulary(model_file: str) -> Vocabulary:
     return _loaded[model_file]
 
 
-def encode_documents(docs: DataFrame, model_file: str | None = None, count: int = BEST) -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: str | None = None, count: int = BEST, keep_words: bool = True) -> DataFrame:
     """Piece ids of every whole text: ``doc_id``, ``ids``, ``score``, ``others``, ``restored``.
 
     ``others`` holds the runners-up as changes to ``ids``. ``restored`` says that
     the ids decode to exactly the text. Null and empty texts have no ids.
     ``model_file`` must be readable on every worker. Other columns are ignored.
+
+    Python workers outlive their tasks and keep the words they have met, up to a
+    few hundred MB, which makes the next task faster. Without ``keep_words`` a
+    task gives that memory back at its end, for the steps that follow.
     """
     model_file = model_file or default_model()
 
     def encode(batches):
+        try:
+            yield from coded_batches(batches)
+        finally:
+            if not keep_words:
+                _vocabulary(model_file).forget()
+                pa.default_memory_pool().release_unused()
+
+    def coded_batches(batches):
         vocabulary = _vocabulary(model_file)
         for whole in batches:
             for start in range(0, whole.num_rows, 200):
