@@ -93,3 +93,13 @@ def test_coinbase_inputs_match_no_output_even_one_with_an_empty_txid(spark):
                 r.same_block, r.funding_height) == (True, "", 0, 0, [], None, False, None)
     # A non-coinbase input that really names the empty txid does resolve to it.
     assert (got["pay"].value, got["pay"].addresses, got["pay"].reason) == (777, ["empty"], None)
+
+
+def test_same_block_spends_stay_with_their_document(spark):
+    blocks = [block(7, [tx("a", [vin("old", 0)], [vout(1.0, address="x"), vout(2.0, address="y")]),
+                        tx("b", [vin("a", 1), vin("a", 5), vin("c", 0)], [vout(1.0)]), tx("c", [vin("a", 0)], [vout(1.0)])])]
+    spends = R.resolve_same_block_spends(N.split_valid(docs_frame(spark, blocks))[0])
+    assert sorted((r.txid, r.prev_vout, r.funding_index, r.value, *r.addresses) for r in spends.collect()) == [
+        ("b", 1, 0, 200_000_000, "y"), ("c", 0, 0, 100_000_000, "x")]
+    plan = spends._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
