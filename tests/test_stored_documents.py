@@ -32,3 +32,11 @@ def test_flatten_outputs_ranks_documents_without_their_transactions(spark, tmp_p
     assert len(ranked) == 2 and "received_at#" in ranked[1] and "tx#" not in ranked[1]
     expected = raw.latest_documents(docs_frame(spark, [b for f in files for b in f])).selectExpr("network", "height", "tx[0].txid")
     assert sorted((r.network, r.block_height, r.txid) for r in outputs.collect()) == sorted(map(tuple, expected.collect()))
+
+
+def test_output_rows_do_not_carry_their_transaction(spark, tmp_path):
+    folder = stored(spark, tmp_path, [block(1, [tx("t", [vin(coinbase="00")], [vout(1.0, address="x"), vout(2.0, address="y")])])])
+    addresses = jobs.enrich_addresses(spark, folder)
+    carried = re.search(r"Generate posexplode\([^\n]*\), \[([^\]\n]*)\], false, \[output_index", plan(addresses)).group(1)
+    assert [re.sub("#.*", "", c.strip()) for c in carried.split(",")] == ["coin", "network", "block_height", "txid"]
+    assert sorted((r.output_index, *r.addresses) for r in addresses.collect()) == [(0, "x"), (1, "y")]
