@@ -40,3 +40,10 @@ def test_output_rows_do_not_carry_their_transaction(spark, tmp_path):
     carried = re.search(r"Generate posexplode\([^\n]*\), \[([^\]\n]*)\], false, \[output_index", plan(addresses)).group(1)
     assert [re.sub("#.*", "", c.strip()) for c in carried.split(",")] == ["coin", "network", "block_height", "txid"]
     assert sorted((r.output_index, *r.addresses) for r in addresses.collect()) == [(0, "x"), (1, "y")]
+
+
+def test_output_lookup_moves_no_outputs(spark, tmp_path):
+    lookup = jobs.output_lookup(spark, stored(spark, tmp_path, *repeated_blocks()))
+    ranked = plan(lookup).split("Window [")
+    assert "Exchange hashpartitioning" not in ranked[0].split("BroadcastExchange")[0] and "tx#" not in ranked[1]
+    assert lookup.count() == 151
