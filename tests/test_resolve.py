@@ -103,3 +103,12 @@ def test_same_block_spends_stay_with_their_document(spark):
         ("b", 1, 0, 200_000_000, "y"), ("c", 0, 0, 100_000_000, "x")]
     plan = spends._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Join" not in plan
+
+
+def _joins(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().count("Join Left")
+
+
+def test_only_spends_of_older_outputs_are_joined(spark):
+    resolved = R.resolve_inputs(N.split_valid(docs_frame(spark, [block(7, [coinbase_tx("a")])]))[0], output_rows_frame(spark, []))
+    assert _joins(resolved) == 2    # stored outputs with the txids asked for, inputs with what was found
