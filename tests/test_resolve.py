@@ -106,9 +106,19 @@ def test_same_block_spends_stay_with_their_document(spark):
 
 
 def _joins(df):
-    return df._jdf.queryExecution().optimizedPlan().toString().count("Join Left")
+    return df._jdf.queryExecution().optimizedPlan().toString().count("- Join ")
 
 
 def test_only_spends_of_older_outputs_are_joined(spark):
     resolved = R.resolve_inputs(N.split_valid(docs_frame(spark, [block(7, [coinbase_tx("a")])]))[0], output_rows_frame(spark, []))
     assert _joins(resolved) == 2    # stored outputs with the txids asked for, inputs with what was found
+
+
+def test_spend_edges_join_only_stored_outputs(spark):
+    spends = [tx("a", [vin("old", 0)], [vout(1.0, address="x")]), tx("b", [vin("a", 0)], [vout(1.0)])]
+    resolved = R.resolve_all(N.split_valid(docs_frame(spark, [block(7, spends)]))[0],
+                             output_rows_frame(spark, [output_row("old", 0, 5, ["o"], height=2)]))
+    edges = R.spend_edges(resolved)
+    assert _joins(edges) == 2
+    assert sorted((r.txid, r.funding_height, r.same_block, r.value) for r in edges.collect()) == [
+        ("a", 2, False, 5), ("b", 7, True, 100_000_000)]
