@@ -122,3 +122,14 @@ def test_spend_edges_join_only_stored_outputs(spark):
     assert _joins(edges) == 2
     assert sorted((r.txid, r.funding_height, r.same_block, r.value) for r in edges.collect()) == [
         ("a", 2, False, 5), ("b", 7, True, 100_000_000)]
+
+
+def test_stored_outputs_are_shuffled_once(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        resolved = _resolve(spark, [block(7, [tx("a", [vin("old", 0)], [vout(1.0)])])], [output_row("old", 0, 5)])
+        plan = resolved._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning(") == 3    # stored outputs, the ones asked for, inputs
